@@ -29,7 +29,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(df) if n <= max_rows else df
 
 
-def pair_join(
+def salt_hot_keys(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
@@ -37,13 +37,16 @@ def pair_join(
     right_split: Sequence[str],
     max_pairs_per_task: int = MAX_PAIRS_PER_TASK,
     hot_key_rows: int = 100_000,
-) -> DataFrame:
-    """Inner equi-join on ``on`` that spreads hot keys over several tasks.
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with a ``_salt`` column, and the columns to join them on.
+
+    Joining the returned sides on ``on + ['_salt']`` gives exactly the rows of
+    ``left.join(right, on)``. When no key is hot the inputs come back unchanged
+    and the join columns are just ``on``.
 
     ``left_split`` and ``right_split`` are columns that tell rows of one key
     apart (entity IDs); their hash decides which salted slice a row of a split
     side joins, so a retried task puts every row in the same slice again.
-    The result has exactly the rows of ``left.join(right, on)``.
     """
     on = list(on)
     nl = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_nl"))
@@ -60,15 +63,29 @@ def pair_join(
         .checkpoint(eager=True)
     )
     if hot.isEmpty():
-        return left.join(right, on)
+        return left, right, on
     hot = bounded_broadcast(hot, hot_key_rows)
 
     def salted(df: DataFrame, split_cols: Sequence[str], split_flag: bool) -> DataFrame:
         salts = F.coalesce(F.col("_salts"), F.lit(1))
         split = F.coalesce(F.col("_split_left") == F.lit(split_flag), F.lit(False))
-        slices = F.when(split, F.array(F.pmod(F.xxhash64(*[F.col(c) for c in split_cols]), salts).cast("int"))).otherwise(
-            F.sequence(F.lit(0), salts - 1)
-        )
+        slice_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in split_cols]), salts).cast("int")
+        slices = F.when(split, F.array(slice_of_row)).otherwise(F.sequence(F.lit(0), salts - 1))
         return df.join(hot, on, "left").withColumn("_salt", F.explode(slices)).drop("_salts", "_split_left")
 
-    return salted(left, left_split, True).join(salted(right, right_split, False), [*on, "_salt"]).drop("_salt")
+    return salted(left, left_split, True), salted(right, right_split, False), [*on, "_salt"]
+
+
+def pair_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_split: Sequence[str],
+    right_split: Sequence[str],
+    max_pairs_per_task: int = MAX_PAIRS_PER_TASK,
+    hot_key_rows: int = 100_000,
+) -> DataFrame:
+    """Inner equi-join on ``on`` that spreads hot keys over several tasks (see ``salt_hot_keys``)."""
+    l, r, keys = salt_hot_keys(left, right, on, left_split, right_split, max_pairs_per_task, hot_key_rows)
+    joined = l.join(r, keys)
+    return joined.drop("_salt") if "_salt" in keys else joined

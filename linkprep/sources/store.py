@@ -9,14 +9,19 @@ unfinished attempt that is ignored, and the rerun writes a new attempt next to
 it. Nothing is ever overwritten or deleted, so a reader never sees half a table.
 
 Stage folders are keyed by the job name, a fingerprint of the input files
-(path, size and modification time) and the job's parameters: the same job over
-the same inputs resumes, and changed inputs get new folders.
+(path, size and modification time), the job's parameters and a hash of this
+library's source: the same job over the same inputs with the same code
+resumes, while changed inputs or changed code get new folders. The optional
+session setting ``linkprep.storage.namespace`` adds a folder level, to keep
+separate environments (or test sessions) apart under one checkpoint folder.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
+import pathlib
 import tempfile
 import time
 import uuid
@@ -43,7 +48,19 @@ def storage_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="linkprep-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
-    return root.rstrip("/") + "/linkprep"
+    namespace = spark.conf.get("linkprep.storage.namespace", None)
+    return root.rstrip("/") + "/linkprep" + (f"/{namespace}" if namespace else "")
+
+
+@functools.cache
+def code_version() -> str:
+    """Hash of the library's Python sources, so stages written by other code are not reused."""
+    package = pathlib.Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(package.rglob("*.py")):
+        digest.update(str(path.relative_to(package)).encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -99,7 +116,7 @@ class Stages:
     ):
         self.spark = spark
         key = hashlib.sha1(
-            json.dumps([fingerprint(spark, inputs), params or {}], sort_keys=True, default=str).encode()
+            json.dumps([code_version(), fingerprint(spark, inputs), params or {}], sort_keys=True, default=str).encode()
         ).hexdigest()[:16]
         self.base = f"{storage_root(spark)}/{job}/{key}"
 

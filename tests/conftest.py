@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -37,6 +38,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
+    # Every test session writes its stages into a folder of its own.
+    session.conf.set("linkprep.storage.namespace", "tests-" + os.path.basename(scratch))
     yield session
 
 
@@ -70,7 +73,9 @@ def normalise(df: pd.DataFrame, digits: int = 9) -> pd.DataFrame:
     for c in out.columns:
         if pd.api.types.is_float_dtype(out[c]):
             out[c] = out[c].round(digits)
-        elif pd.api.types.is_datetime64_any_dtype(out[c]):
+        elif pd.api.types.is_datetime64_any_dtype(out[c]) or (
+            out[c].dtype == object and out[c].map(lambda v: isinstance(v, datetime.date)).any()
+        ):
             out[c] = pd.to_datetime(out[c], utc=True)
         out[c] = out[c].astype(object).where(out[c].notna(), None)
     out = out.map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, str) else v)
