@@ -12,7 +12,7 @@ Stage folders are keyed by the job name, a fingerprint of the input files
 (path, size and modification time), the job's parameters and a hash of this
 library's source: the same job over the same inputs with the same code
 resumes, while changed inputs or changed code get new folders. The optional
-session setting ``linkprep.storage.namespace`` adds a folder level, to keep
+session setting ``spark.linkprep.storage.namespace`` adds a folder level, to keep
 separate environments (or test sessions) apart under one checkpoint folder.
 """
 
@@ -48,7 +48,7 @@ def storage_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="linkprep-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
-    namespace = spark.conf.get("linkprep.storage.namespace", None)
+    namespace = spark.conf.get("spark.linkprep.storage.namespace", None)
     return root.rstrip("/") + "/linkprep" + (f"/{namespace}" if namespace else "")
 
 

@@ -39,7 +39,7 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     # Every test session writes its stages into a folder of its own.
-    session.conf.set("linkprep.storage.namespace", "tests-" + os.path.basename(scratch))
+    session.conf.set("spark.linkprep.storage.namespace", "tests-" + os.path.basename(scratch))
     yield session
 
 
