@@ -122,6 +122,18 @@ def device_type_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.sorted_positions(devices, "device_type")
 
 
+ONE_HOT_DEVICE_TYPES_SQL = f"""
+WITH v AS ({DEVICE_TYPE_VOCABULARY_SQL}),
+k AS (SELECT count(*) AS k FROM v),
+d AS (SELECT DISTINCT device_id, device_type FROM devices)
+SELECT d.device_id, d.device_type,
+       CASE WHEN v.position IS NULL THEN NULL
+            ELSE list_transform(range(0, k.k), lambda i: CASE WHEN i = v.position THEN 1 ELSE 0 END)::INTEGER[] END
+       AS device_type_vector
+FROM d LEFT JOIN v ON d.device_type = v.value CROSS JOIN k
+"""
+
+
 def one_hot_device_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's type as a 0/1 list over the sorted type vocabulary, no category dropped."""
     (devices,) = load(spark, data_dir, "devices")

@@ -1,15 +1,15 @@
-"""Shared fixtures: one local Spark session, the test tables, and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, the test tables, and a DuckDB check of results."""
 
 from __future__ import annotations
 
-import datetime
 import os
 import tempfile
+import uuid
 
 import duckdb
-import pandas as pd
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from linkprep.sources.tables import SCHEMAS
 
@@ -23,23 +23,26 @@ def data_root() -> str:
     return root
 
 
+SCRATCH = tempfile.mkdtemp(prefix="linkprep-tests-")
+
+
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="linkprep-tests-")
-    builder = (
+    session = (
         SparkSession.builder.master("local[*]")
         .appName("linkprep-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .getOrCreate()
     )
-    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
+        session.sparkContext.setCheckpointDir(os.path.join(SCRATCH, "checkpoints"))
     # Every test session writes its stages into a folder of its own.
-    session.conf.set("spark.linkprep.storage.namespace", "tests-" + os.path.basename(scratch))
+    session.conf.set("spark.linkprep.storage.namespace", "tests-" + os.path.basename(SCRATCH))
     yield session
 
 
@@ -58,34 +61,44 @@ def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
-    """Run reference SQL in DuckDB over the parquet tables, registered as views by name."""
+@pytest.fixture()
+def scratch() -> str:
+    """A new folder for files a test writes."""
+    return tempfile.mkdtemp(dir=SCRATCH)
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the project's tables of ``data_dir`` registered as views by name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in PROJECT_TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
-
-
-def normalise(df: pd.DataFrame, digits: int = 9) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        if pd.api.types.is_float_dtype(out[c]):
-            out[c] = out[c].round(digits)
-        elif pd.api.types.is_datetime64_any_dtype(out[c]) or (
-            out[c].dtype == object and out[c].map(lambda v: isinstance(v, datetime.date)).any()
-        ):
-            out[c] = pd.to_datetime(out[c], utc=True)
-        out[c] = out[c].astype(object).where(out[c].notna(), None)
-    out = out.map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, str) else v)
-    return out.sort_values(list(out.columns), key=lambda s: s.map(lambda v: (v is None, str(v)))).reset_index(drop=True)
-
-
-def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 9) -> None:
-    """The Spark result and the expected rows are equal as multisets, column names included."""
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    g, e = normalise(got, digits), normalise(expected, digits)
-    assert len(g) == len(e), (len(g), len(e))
-    pd.testing.assert_frame_equal(g, e, check_dtype=False)
+    return con
+
+
+def assert_matches_sql(got: DataFrame, data_dir: str, sql: str, digits: int = 9) -> int:
+    """The Spark result equals the SQL result as a multiset of rows, column names included.
+
+    The Spark rows are written to Parquet and compared in DuckDB with EXCEPT
+    ALL in both directions; doubles are rounded to ``digits`` places.
+    """
+    path = os.path.join(SCRATCH, "results", uuid.uuid4().hex)
+    got.write.parquet(path)
+    con = duck(data_dir)
+    con.execute(f"CREATE VIEW want AS {sql}")
+    want_cols = [r[0] for r in con.execute("DESCRIBE want").fetchall()]
+    assert got.columns == want_cols, (got.columns, want_cols)
+    con.execute(f"CREATE VIEW got_raw AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    floats = {f.name for f in got.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    cols = ", ".join(f'round("{c}", {digits}) AS "{c}"' if c in floats else f'"{c}"' for c in want_cols)
+    n_got = con.execute("SELECT count(*) FROM got_raw").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want").fetchone()[0]
+    extra = con.execute(f"SELECT {cols} FROM got_raw EXCEPT ALL SELECT {cols} FROM want LIMIT 5").fetchall()
+    missing = con.execute(f"SELECT {cols} FROM want EXCEPT ALL SELECT {cols} FROM got_raw LIMIT 5").fetchall()
+    assert (n_got, extra, missing) == (n_want, [], []), f"rows {n_got} vs {n_want}; extra {extra}; missing {missing}"
+    return n_got
+
+
+def rows_of(df: DataFrame) -> list[tuple]:
+    return sorted((tuple(r) for r in df.collect()), key=repr)
