@@ -73,6 +73,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone = 'UTC'")
     for name in PROJECT_TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
+        if not os.path.exists(path):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
