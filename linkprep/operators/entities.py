@@ -11,8 +11,14 @@ from linkprep.functions.columns import is_known, is_missing
 
 
 def one_per_id(df: DataFrame, id_col: str) -> DataFrame:
-    """One row per ID. Rows sharing an ID are delivered copies, so any one will do."""
-    return df.dropDuplicates([id_col])
+    """One row per ID of ``id_col``.
+
+    Rows sharing an ID are delivered copies, so dropping exact repeats leaves
+    one row per ID. Grouping on the selected columns runs as a hash aggregate
+    with map-side combining; keeping "any row per ID" would need a sort-based
+    aggregate over ``first()`` of every column.
+    """
+    return df.distinct()
 
 
 def known_owner(df: DataFrame, handle: str = "handle") -> DataFrame:

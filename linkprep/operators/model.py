@@ -68,7 +68,14 @@ def train_lbfgs(
 
 
 def margin(weights: Sequence[float], features: Sequence[str]) -> Column:
-    terms = [F.lit(float(w)) * F.col(f).cast("double") for w, f in zip(weights, features)]
+    """``w . x`` with the weights as one array constant.
+
+    Spark hands array constants to generated code as references instead of
+    writing them into the code, so an iteration with new weights reuses the
+    compiled code of the previous one.
+    """
+    w = F.array(*[F.lit(float(x)) for x in weights])
+    terms = [w[i] * F.col(f).cast("double") for i, f in enumerate(features)]
     out = terms[0]
     for t in terms[1:]:
         out = out + t
