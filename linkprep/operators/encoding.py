@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkprep.functions.columns import blank_if_null
-from linkprep.operators.joins import BROADCAST_ROWS
+from linkprep.operators.joins import BROADCAST_BYTES
 from linkprep.operators.ordering import ordered_index
 
 
@@ -67,7 +67,15 @@ def extend_dictionary(
 
 def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
     """Codes per feature; one small row per feature reaches the driver."""
-    return {r["feature"]: int(r["k"]) for r in dictionary.groupBy("feature").agg(F.count(F.lit(1)).alias("k")).collect()}
+    return {f: k for f, (k, _) in dictionary_stats(dictionary).items()}
+
+
+def dictionary_stats(dictionary: DataFrame) -> dict[str, tuple[int, int]]:
+    """Per feature: number of codes and an estimate of the slice's size in bytes."""
+    stats = dictionary.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("k"), F.sum(F.octet_length("value") + F.lit(24)).alias("bytes")
+    )
+    return {r["feature"]: (int(r["k"]), int(r["bytes"] or 0)) for r in stats.collect()}
 
 
 def encode_columns(
@@ -82,20 +90,24 @@ def encode_columns(
 ) -> DataFrame:
     """Replace each column in ``columns`` (column -> feature) by its code.
 
+    A feature's dictionary slice is broadcast when its estimated size is
+    within ``BROADCAST_BYTES``; larger slices (long user agents, referrers)
+    are joined with a shuffle.
+
     ``null_code='size'`` gives NULL the code ``k`` (the feature's dictionary
     size); with ``null_as_blank`` NULL is looked up as ''. A non-NULL value
     missing from the dictionary raises (``on_unseen='error'``), gets ``k``
     (``'keep'``) or stays NULL (``'null'``). Each column is encoded on its own.
     With ``suffix`` the code goes to ``<column><suffix>`` and the column stays.
     """
-    sizes = dictionary_sizes(dictionary)
+    stats = dictionary_stats(dictionary)
     out = df
     for column, feature in columns.items():
-        k = sizes.get(feature, 0)
+        k, size = stats.get(feature, (0, 0))
         slice_ = dictionary.where(F.col("feature") == F.lit(feature)).select(
             F.col("value").alias(f"_v_{column}"), F.col(code_col).alias(f"_c_{column}")
         )
-        if k <= BROADCAST_ROWS:
+        if size <= BROADCAST_BYTES:
             slice_ = F.broadcast(slice_)
         src = blank_if_null(column) if null_as_blank else F.col(column)
         out = out.join(slice_, src == F.col(f"_v_{column}"), "left")

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Largest row count broadcast when a side's size is only known at run time.
 BROADCAST_ROWS = 1_000_000
+# Largest estimated size (bytes) of a lookup table that is broadcast.
+BROADCAST_BYTES = 64 << 20
 # Pairs one task should produce for a single key before the key is split.
 MAX_PAIRS_PER_TASK = 5_000_000
 

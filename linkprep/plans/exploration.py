@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkprep.operators import profiles
+from linkprep.operators.joins import bounded_broadcast
 from linkprep.plans.common import load
 from linkprep.sources.tables import SCHEMAS
 
@@ -210,3 +211,35 @@ def approx_top_ips(spark: SparkSession, data_dir: str, share: float = 0.01) -> D
     """IPs carrying at least 1% of all IP observations, with their row counts."""
     (id_ips,) = load(spark, data_dir, "id_ips")
     return profiles.heavy_hitters(id_ips, "ip", share)
+
+
+ENTITY_CATEGORY_COUNTS_SQL = """
+WITH links AS (SELECT DISTINCT property_id, category_id FROM property_categories)
+SELECT p.device_or_cookie_id, p.device_or_cookie_indicator, l.category_id,
+       count(*) AS n_rows, coalesce(sum(p.property_freq_count), 0)::BIGINT AS total_freq
+FROM id_properties p JOIN links l ON p.property_id = l.property_id
+WHERE p.device_or_cookie_id <> '-1'
+GROUP BY p.device_or_cookie_id, p.device_or_cookie_indicator, l.category_id
+"""
+
+
+def entity_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity and property category: property observations in that category and their
+    summed frequency, a behaviour profile of each device or cookie for matching.
+
+    Observations of the missing-marker entity are left out; a property in
+    several categories counts once in each, and uncategorised properties in
+    none. The catalogue is joined by broadcast when its size allows, so the
+    most popular properties never gather in one shuffle task.
+    """
+    props, cats = load(spark, data_dir, "id_properties", "property_categories")
+    links = bounded_broadcast(cats.select("property_id", "category_id").distinct())
+    return (
+        props.where(F.col("device_or_cookie_id") != "-1")
+        .join(links, "property_id")
+        .groupBy("device_or_cookie_id", "device_or_cookie_indicator", "category_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.coalesce(F.sum("property_freq_count"), F.lit(0)).cast("long").alias("total_freq"),
+        )
+    )

@@ -6,9 +6,10 @@ Stored tables live in the ``observations`` stage store (inputs: ``id_ips``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkprep.functions.columns import is_known
 from linkprep.operators.entities import one_per_id
 from linkprep.operators.joins import MAX_PAIRS_PER_TASK, bounded_broadcast, pair_join
 from linkprep.plans.common import load, stages
@@ -165,8 +166,6 @@ def preview_entity_observations(spark: SparkSession, data_dir: str, n: int = 50)
     order = [F.col(c).asc_nulls_first() for c in ENTITY_COLUMNS]
     first = entity_observations(spark, data_dir).orderBy(*order).limit(n)
     # At most ``n`` rows remain, so numbering them in one partition is cheap.
-    from pyspark.sql import Window
-
     numbered = first.withColumn("position", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
     return numbered.select("position", *ENTITY_COLUMNS)
 
@@ -180,6 +179,20 @@ FROM kept a JOIN kept b ON a.ip = b.ip AND a.id <> b.id
 """
 
 
+def entities_on_ips(id_ips: DataFrame, max_entities: int | None) -> DataFrame:
+    """One row per (ip, id, indicator) with the largest frequency, without IPs carrying more
+    than ``max_entities`` distinct IDs (removed by an anti-join, broadcast when the list is small)."""
+    ent = (
+        id_ips.where(F.col("ip").isNotNull())
+        .groupBy("ip", F.col(ID).alias("id"), F.col(IND).alias("ind"))
+        .agg(F.max("ip_freq_count").alias("freq"))
+    )
+    if max_entities is not None:
+        busy = ent.groupBy("ip").agg(F.countDistinct("id").alias("_n")).where(F.col("_n") > max_entities).select("ip")
+        ent = ent.join(bounded_broadcast(busy), "ip", "left_anti")
+    return ent
+
+
 def shared_ip_pairs(spark: SparkSession, data_dir: str, max_entities: int | None = 1000) -> DataFrame:
     """Ordered pairs of different entities seen on one IP, skipping IPs with more than
     ``max_entities`` distinct IDs.
@@ -190,14 +203,7 @@ def shared_ip_pairs(spark: SparkSession, data_dir: str, max_entities: int | None
     ``max_entities**2`` pairs; without a bound, hot IPs are salted.
     """
     (id_ips,) = load(spark, data_dir, "id_ips")
-    ent = (
-        id_ips.where(F.col("ip").isNotNull())
-        .groupBy("ip", F.col(ID).alias("id"), F.col(IND).alias("ind"))
-        .agg(F.max("ip_freq_count").alias("freq"))
-    )
-    if max_entities is not None:
-        busy = ent.groupBy("ip").agg(F.countDistinct("id").alias("_n")).where(F.col("_n") > max_entities).select("ip")
-        ent = ent.join(bounded_broadcast(busy), "ip", "left_anti")
+    ent = entities_on_ips(id_ips, max_entities)
     a = ent.select("ip", F.col("id").alias("id_a"), F.col("ind").alias("indicator_a"), F.col("freq").alias("freq_a"))
     b = ent.select("ip", F.col("id").alias("id_b"), F.col("ind").alias("indicator_b"), F.col("freq").alias("freq_b"))
     if max_entities is not None and max_entities * max_entities <= MAX_PAIRS_PER_TASK:
@@ -231,3 +237,47 @@ def device_observation_expansion(spark: SparkSession, data_dir: str) -> DataFram
     return pair_join(
         left, right, ["device_id"], ["ip", "ip_freq_count"], ["other_indicator", "other_ip", "other_ip_freq_count"]
     ).select("device_id", "ip", "ip_freq_count", "other_indicator", "other_ip", "other_ip_freq_count")
+
+
+SHARED_IP_DEVICE_COOKIE_PAIRS_SQL = """
+WITH ent AS (SELECT DISTINCT ip, device_or_cookie_id AS id, device_or_cookie_indicator AS ind
+             FROM id_ips WHERE ip IS NOT NULL),
+kept AS (SELECT * FROM ent WHERE ip IN (SELECT ip FROM ent GROUP BY ip HAVING count(DISTINCT id) <= 1000)),
+p AS (SELECT d.id AS device_id, c.id AS cookie_id, count(*) AS n_shared_ips
+      FROM kept d JOIN kept c ON d.ip = c.ip AND d.ind = 0 AND c.ind = 1 GROUP BY d.id, c.id),
+dh AS (SELECT DISTINCT device_id, handle FROM devices),
+ch AS (SELECT DISTINCT cookie_id, handle FROM cookies)
+SELECT p.device_id, p.cookie_id, p.n_shared_ips,
+       CAST(CASE WHEN dh.handle IS NULL OR dh.handle = '-1' OR ch.handle IS NULL OR ch.handle = '-1' THEN NULL
+                 WHEN dh.handle = ch.handle THEN 1 ELSE 0 END AS INTEGER) AS label
+FROM p LEFT JOIN dh ON dh.device_id = p.device_id LEFT JOIN ch ON ch.cookie_id = p.cookie_id
+"""
+
+
+def shared_ip_device_cookie_pairs(spark: SparkSession, data_dir: str, max_entities: int | None = 1000) -> DataFrame:
+    """Candidate device-cookie pairs blocked by IP: every device and cookie seen on a common IP
+    (IPs with at most ``max_entities`` distinct IDs), with the number of IPs they share and a
+    label: 1 for the same known owner, 0 for different known owners, NULL when either is unknown.
+
+    Pairing through shared IPs replaces the all-pairs product by the pairs that
+    have evidence. Each kept IP yields at most ``max_entities**2`` pairs; the
+    per-pair count is aggregated map-side before the shuffle.
+    """
+    id_ips, devices, cookies = load(spark, data_dir, "id_ips", "devices", "cookies")
+    ent = entities_on_ips(id_ips, max_entities)
+    dev = ent.where(F.col("ind") == 0).select("ip", F.col("id").alias("device_id"))
+    ck = ent.where(F.col("ind") == 1).select("ip", F.col("id").alias("cookie_id"))
+    if max_entities is not None and max_entities * max_entities <= MAX_PAIRS_PER_TASK:
+        joined = dev.join(ck, "ip")
+    else:
+        joined = pair_join(dev, ck, ["ip"], ["device_id"], ["cookie_id"])
+    shared = joined.groupBy("device_id", "cookie_id").agg(F.count(F.lit(1)).alias("n_shared_ips"))
+    dh = one_per_id(devices.select("device_id", F.col("handle").alias("_dh")), "device_id")
+    ch = one_per_id(cookies.select("cookie_id", F.col("handle").alias("_ch")), "cookie_id")
+    known = is_known("_dh") & is_known("_ch")
+    label = F.when(known, (F.col("_dh") == F.col("_ch")).cast("int"))
+    return (
+        shared.join(dh, "device_id", "left")
+        .join(ch, "cookie_id", "left")
+        .select("device_id", "cookie_id", "n_shared_ips", label.alias("label"))
+    )

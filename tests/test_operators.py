@@ -238,3 +238,12 @@ def test_utc_day_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert str(day) == "2024-05-06"
+
+
+def test_encode_columns_without_broadcast_gives_the_same_codes(spark, monkeypatch):
+    d = spark.createDataFrame([("f", "a", 0), ("f", "b", 1)], "feature string, value string, code long")
+    df = spark.createDataFrame([("a",), ("b",), (None,), ("b",)], "f string")
+    broadcast = sorted(r.f for r in encoding.encode_columns(df, d, {"f": "f"}).collect())
+    monkeypatch.setattr(encoding, "BROADCAST_BYTES", 0)
+    shuffled = sorted(r.f for r in encoding.encode_columns(df, d, {"f": "f"}).collect())
+    assert broadcast == shuffled == [0, 1, 1, 2]
