@@ -102,11 +102,13 @@ def negative_pairs(devices: DataFrame, cookies: DataFrame, limit: int = 2_000_00
     whole = chosen.where(F.col("_before") + F.col("_partners") <= F.lit(limit)).drop("_before", "_partners")
     cut = chosen.where(F.col("_before") + F.col("_partners") > F.lit(limit)).take(1)
 
-    def partners_of(devs: DataFrame) -> DataFrame:
-        return devs.crossJoin(c).where(F.col("handle") != F.col("cookie_handle")).select(*NEGATIVE_COLUMNS)
-
-    # ``whole`` has at most ``limit`` devices (each has a partner); broadcast it when small.
-    out = partners_of(bounded_broadcast(whole, BROADCAST_ROWS))
+    # Pair the owners of the chosen devices with their partner cookies first: with H owners
+    # that is H x N comparisons and at most ``limit`` rows (each owner has a chosen device
+    # taking all its partners), then attach the devices by an equi-join on the owner.
+    owners = whole.select(F.col("handle").alias("_owner")).distinct()
+    partners = c.crossJoin(bounded_broadcast(owners, BROADCAST_ROWS)).where(F.col("cookie_handle") != F.col("_owner"))
+    devices_by_owner = bounded_broadcast(whole, BROADCAST_ROWS)
+    out = partners.join(devices_by_owner, devices_by_owner.handle == partners._owner).select(*NEGATIVE_COLUMNS)
     if cut:
         last = cut[0]
         need = limit - last["_before"]

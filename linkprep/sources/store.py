@@ -82,6 +82,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def finished_attempts(spark: SparkSession, stage_glob: str) -> list[str]:
+    """Finished attempt folders of the stages matching ``stage_glob``, earliest first per stage."""
+    fs, jpath = _fs(spark, f"{stage_glob}/attempt-*/{_SUCCESS}")
+    statuses = fs.globStatus(jpath) or []
+    return sorted(str(st.getPath().getParent().toString()) for st in statuses)
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A short hash of the paths with the size and modification time of their files."""
     parts = []

@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linkprep.sources.store import Stages
+from linkprep.sources.store import Stages, finished_attempts
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -73,15 +73,16 @@ def write_batch_once(stages: Stages, name: str, batch_id: int, build: Callable[[
 
 
 def read_batches(stages: Stages, name: str, schema, upto: int | None = None) -> DataFrame:
-    """All written batches of ``name`` (those with id <= ``upto`` when given) as one DataFrame."""
-    from linkprep.sources.store import list_children
-
-    paths = []
-    for child in list_children(stages.spark, stages.folder(name)):
-        if child.startswith("batch-") and (upto is None or int(child[len("batch-"):]) <= upto):
-            done = stages.completed(f"{name}/{child}")
-            if done:
-                paths.append(done)
+    """All written batches of ``name`` (those with id <= ``upto`` when given) as one DataFrame.
+
+    One glob over the finished attempts finds them, however many batches the
+    stream has written.
+    """
+    paths = {}
+    for attempt in finished_attempts(stages.spark, f"{stages.folder(name)}/batch-*"):
+        batch = attempt.rstrip("/").split("/")[-2]
+        if upto is None or int(batch[len("batch-"):]) <= upto:
+            paths.setdefault(batch, attempt)
     if not paths:
         return stages.spark.createDataFrame([], schema)
-    return stages.spark.read.schema(schema).parquet(*paths)
+    return stages.spark.read.schema(schema).parquet(*[paths[b] for b in sorted(paths)])
