@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from linkprep.functions.columns import is_known, sample_hash
 from linkprep.operators.entities import known_owner, one_per_id, unknown_owner
-from linkprep.operators.joins import BROADCAST_ROWS, bounded_broadcast, pair_join
+from linkprep.operators.joins import BROADCAST_ROWS, MAX_PAIRS_PER_TASK, bounded_broadcast, pair_join
 from linkprep.operators.ordering import ordered_index
 from linkprep.sources.tables import ANONYMOUS
 
@@ -41,23 +41,28 @@ def known_cookies(cookies: DataFrame, columns=("handle", *COOKIE_SIDE)) -> DataF
     return one_per_id(known_owner(cookies).select(*columns), "cookie_id")
 
 
-def positive_pairs(devices: DataFrame, cookies: DataFrame) -> DataFrame:
-    """Every (device, cookie) with the same known handle; ``country`` is the cookie's."""
+def positive_pairs(devices: DataFrame, cookies: DataFrame, max_pairs_per_task: int = MAX_PAIRS_PER_TASK) -> DataFrame:
+    """Every (device, cookie) with the same known handle; ``country`` is the cookie's.
+
+    Owners with more than ``max_pairs_per_task`` pairs are salted over several tasks.
+    """
     d = known_devices(devices)
     c = known_cookies(cookies)
-    return pair_join(d, c, ["handle"], ["device_id"], ["cookie_id"]).select(*POSITIVE_COLUMNS)
+    return pair_join(d, c, ["handle"], ["device_id"], ["cookie_id"], max_pairs_per_task).select(*POSITIVE_COLUMNS)
 
 
-def positive_pairs_same_country(devices: DataFrame, cookies: DataFrame) -> DataFrame:
+def positive_pairs_same_country(
+    devices: DataFrame, cookies: DataFrame, max_pairs_per_task: int = MAX_PAIRS_PER_TASK
+) -> DataFrame:
     """Matching pairs whose device and cookie report the same (non-NULL, exact) country."""
     d = known_devices(devices, ["handle", "device_id", "country"])
     c = known_cookies(cookies, ["handle", "cookie_id", "country"])
-    return pair_join(d, c, ["handle", "country"], ["device_id"], ["cookie_id"]).select(
+    return pair_join(d, c, ["handle", "country"], ["device_id"], ["cookie_id"], max_pairs_per_task).select(
         "handle", "device_id", "cookie_id"
     )
 
 
-def wide_pairs(devices: DataFrame, cookies: DataFrame) -> DataFrame:
+def wide_pairs(devices: DataFrame, cookies: DataFrame, max_pairs_per_task: int = MAX_PAIRS_PER_TASK) -> DataFrame:
     """Matching pairs with all eleven columns of both sides; cookie columns are renamed."""
     d = one_per_id(known_owner(devices), "device_id")
     c = one_per_id(known_owner(cookies), "cookie_id").select(
@@ -68,7 +73,9 @@ def wide_pairs(devices: DataFrame, cookies: DataFrame) -> DataFrame:
         F.col("country").alias("cookie_country"),
         *[F.col(a).alias(f"{a}_ck") for a in ANONYMOUS],
     )
-    joined = pair_join(d, c.withColumn("handle", F.col("cookie_handle")), ["handle"], ["device_id"], ["cookie_id"])
+    joined = pair_join(
+        d, c.withColumn("handle", F.col("cookie_handle")), ["handle"], ["device_id"], ["cookie_id"], max_pairs_per_task
+    )
     return joined.select(*d.columns, *c.columns)
 
 
