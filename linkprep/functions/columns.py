@@ -59,3 +59,42 @@ def utc_day(ts: Column | str) -> Column:
 def blank_if_null(c: Column | str) -> Column:
     """NULL read as the empty string, so both form one category."""
     return F.coalesce(_col(c), F.lit(""))
+
+
+def is_equal(c: Column | str, value) -> Column:
+    """Two-valued equality (SQL ``IS``): NULL equals NULL, and the result is never NULL."""
+    return _col(c).eqNullSafe(F.lit(value))
+
+
+def is_not_equal(c: Column | str, value) -> Column:
+    """Two-valued inequality (SQL ``IS NOT``): true for NULL against a value."""
+    return ~_col(c).eqNullSafe(F.lit(value))
+
+
+def cast_strict(c: Column | str, data_type: str) -> Column:
+    """A cast that fails the job on malformed text (Spark's ANSI cast)."""
+    return _col(c).cast(data_type)
+
+
+def cast_lenient(c: Column | str, data_type: str) -> Column:
+    """A cast that gives NULL for malformed text."""
+    return F.try_cast(_col(c), data_type) if hasattr(F, "try_cast") else _col(c).try_cast(data_type)
+
+
+def field(fields: Column | str, i: int) -> Column:
+    """Field ``i`` (0-based) of a split record; NULL when the record is shorter."""
+    return F.get(_col(fields), i)
+
+
+def last_field(fields: Column | str) -> Column:
+    return F.element_at(_col(fields), -1)
+
+
+def field_slice(fields: Column | str, start: int, stop: int | None = None) -> Column:
+    """Fields ``start`` up to (not including) ``stop`` of a split record, 0-based like Python slices."""
+    arr = _col(fields)
+    if stop is None:
+        return F.slice(arr, start + 1, F.greatest(F.size(arr) - F.lit(start), F.lit(0)))
+    if stop < 0:
+        return F.slice(arr, start + 1, F.greatest(F.size(arr) + F.lit(stop) - F.lit(start), F.lit(0)))
+    return F.slice(arr, start + 1, stop - start)

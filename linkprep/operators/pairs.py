@@ -62,10 +62,21 @@ def positive_pairs_same_country(
     )
 
 
-def wide_pairs(devices: DataFrame, cookies: DataFrame, max_pairs_per_task: int = MAX_PAIRS_PER_TASK) -> DataFrame:
-    """Matching pairs with all eleven columns of both sides; cookie columns are renamed."""
-    d = one_per_id(known_owner(devices), "device_id")
-    c = one_per_id(known_owner(cookies), "cookie_id").select(
+def wide_pairs(
+    devices: DataFrame,
+    cookies: DataFrame,
+    max_pairs_per_task: int = MAX_PAIRS_PER_TASK,
+    match_unknown: bool = False,
+) -> DataFrame:
+    """Matching pairs with all eleven columns of both sides; cookie columns are renamed.
+
+    With ``match_unknown`` the missing marker matches itself, as in a plain
+    join on the handle column: every ownerless device pairs with every
+    ownerless cookie (NULL handles still match nothing).
+    """
+    keep = (lambda df: df.where(F.col("handle").isNotNull())) if match_unknown else known_owner
+    d = one_per_id(keep(devices), "device_id")
+    c = one_per_id(keep(cookies), "cookie_id").select(
         F.col("handle").alias("cookie_handle"),
         "cookie_id",
         "computer_os_type",

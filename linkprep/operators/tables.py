@@ -8,8 +8,11 @@ destroy the data it reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def insert_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
@@ -40,3 +43,46 @@ def update_where(df: DataFrame, assignments: dict[str, Column], where: Column |
 def delete_where(df: DataFrame, where: Column) -> DataFrame:
     """Drop rows where ``where`` is true; rows where it is NULL stay, as in SQL's DELETE."""
     return df.where(~F.coalesce(where, F.lit(False)))
+
+
+def create_table(spark: SparkSession, name: str, schema: T.StructType, location: str) -> DataFrame:
+    """An empty Parquet table ``name`` with ``schema`` stored at ``location`` (a new folder)."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE `{name}` ({columns}) USING parquet LOCATION '{location}'")
+    return spark.table(name)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Forget the table ``name`` if it exists (its files stay where they are)."""
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+
+
+def insert_by_position(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """Append rows matched to the target's columns by position, cast to the target's types."""
+    if len(rows.columns) != len(target.columns):
+        raise ValueError(f"{len(rows.columns)} values for {len(target.columns)} columns")
+    cast = [F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(rows.columns, target.schema.fields)]
+    return target.unionByName(rows.select(*cast))
+
+
+def update_from_lookup(
+    df: DataFrame,
+    donor: DataFrame,
+    columns: dict[str, str],
+    where: Column,
+    order_by: Sequence[Column | str],
+) -> DataFrame:
+    """Where ``where`` holds, set ``columns`` (target -> donor column) from the first donor row in
+    ``order_by`` order; with an empty donor they become NULL.
+
+    The donor row is a one-row aggregate (``min_by`` of a struct), so it is
+    computed once, joined to every row by broadcast, and needs no ordering of
+    the whole donor table.
+    """
+    keys = [F.col(k) if isinstance(k, str) else k for k in order_by]
+    picked = donor.agg(
+        F.min_by(F.struct(*[F.col(c).alias(t) for t, c in columns.items()]), F.struct(*keys)).alias("_donor")
+    )
+    joined = df.crossJoin(F.broadcast(picked))
+    updated = update_where(joined, {t: F.col(f"_donor.{t}") for t in columns}, where)
+    return updated.drop("_donor")

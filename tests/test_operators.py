@@ -247,3 +247,58 @@ def test_encode_columns_without_broadcast_gives_the_same_codes(spark, monkeypatc
     monkeypatch.setattr(encoding, "BROADCAST_BYTES", 0)
     shuffled = sorted(r.f for r in encoding.encode_columns(df, d, {"f": "f"}).collect())
     assert broadcast == shuffled == [0, 1, 1, 2]
+
+
+def test_table_create_insert_and_drop(spark, scratch):
+    from linkprep.operators.tables import create_table, drop_table, insert_by_position
+
+    schema = spark.createDataFrame([], "device_id string, flag int").schema
+    table = create_table(spark, "linkprep_test_table", schema, f"{scratch}/t")
+    try:
+        rows = spark.createDataFrame([("id_1", "1"), ("id_2", "0")], "a string, b string")
+        out = insert_by_position(table, rows)
+        assert out.schema == schema
+        assert rows_of(out) == [("id_1", 1), ("id_2", 0)]
+    finally:
+        drop_table(spark, "linkprep_test_table")
+    assert not spark.catalog.tableExists("linkprep_test_table")
+
+
+def test_update_from_lookup_takes_the_first_donor_row(spark):
+    from linkprep.operators.tables import update_from_lookup
+
+    df = spark.createDataFrame([(None, "x"), ("id_9", "y")], "device_id string, device_type string")
+    donor = spark.createDataFrame([("id_5", "t5"), ("id_3", "t3")], "id string, t string")
+    got = update_from_lookup(df, donor, {"device_id": "id", "device_type": "t"}, F.col("device_id").isNull(), ["id"])
+    assert rows_of(got) == [("id_3", "t3"), ("id_9", "y")]
+    empty = donor.where("false")
+    got = update_from_lookup(df, empty, {"device_id": "id", "device_type": "t"}, F.col("device_id").isNull(), ["id"])
+    assert rows_of(got) == [("id_9", "y"), (None, None)]
+
+
+def test_null_safe_comparisons(spark):
+    from linkprep.functions.columns import is_equal, is_not_equal
+
+    df = spark.createDataFrame([(0,), (1,), (None,)], "flag int")
+    assert [r[0] for r in df.select(is_equal("flag", 0)).collect()] == [True, False, False]
+    assert [r[0] for r in df.select(is_not_equal("flag", 1)).collect()] == [True, False, True]
+
+
+def test_casts_and_field_slices(spark):
+    from linkprep.functions.columns import cast_lenient, cast_strict, field, field_slice, last_field
+
+    df = spark.createDataFrame([("1.5,x,,7",), ("oops,y",)], "line string").select(F.split("line", ",", -1).alias("f"))
+    got = df.select(
+        cast_lenient(field("f", 0), "double").alias("a"), field("f", 3).alias("b"), last_field("f").alias("c"),
+        field_slice("f", 1).alias("d"), field_slice("f", 1, -1).alias("e"),
+    ).collect()
+    assert [tuple(r) for r in got] == [(1.5, "7", "7", ["x", "", "7"], ["x", ""]), (None, None, "y", ["y"], [])]
+    with pytest.raises(Exception):
+        df.select(cast_strict(field("f", 0), "double")).collect()
+
+
+def test_literal_handle_join_pairs_unknown_owners(devices, cookies):
+    plain = pairs.wide_pairs(devices, cookies).count()
+    literal = pairs.wide_pairs(devices, cookies, match_unknown=True).count()
+    # One '-1' device and two '-1' cookies add two pairs.
+    assert (plain, literal) == (5, 7)
