@@ -78,6 +78,18 @@ def dictionary_stats(dictionary: DataFrame) -> dict[str, tuple[int, int]]:
     return {r["feature"]: (int(r["k"]), int(r["bytes"] or 0)) for r in stats.collect()}
 
 
+def lookup_codes(dictionary: DataFrame, feature: str, values: Sequence[str] | None = None) -> DataFrame:
+    """``(value, code)`` of ``feature``: the listed values only, or the whole slice when ``values`` is None.
+
+    The size of a feature's dictionary is ``lookup_codes(d, f).count()``, or
+    ``dictionary_sizes(d)[f]`` for every feature at once.
+    """
+    slice_ = dictionary.where(F.col("feature") == F.lit(feature))
+    if values is not None:
+        slice_ = slice_.where(F.col("value").isin(list(values)))
+    return slice_.select("value", "code")
+
+
 def encode_columns(
     df: DataFrame,
     dictionary: DataFrame,

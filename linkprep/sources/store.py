@@ -90,7 +90,11 @@ def finished_attempts(spark: SparkSession, stage_glob: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A short hash of the paths with the size and modification time of their files."""
+    """A short hash of the paths with the size and modification time of every file below them.
+
+    The listing is the same one Spark's file index makes when it reads the
+    path, and it catches a file added at any depth of a partitioned layout.
+    """
     parts = []
     for path in paths:
         fs, jpath = _fs(spark, path)

@@ -302,3 +302,9 @@ def test_literal_handle_join_pairs_unknown_owners(devices, cookies):
     literal = pairs.wide_pairs(devices, cookies, match_unknown=True).count()
     # One '-1' device and two '-1' cookies add two pairs.
     assert (plain, literal) == (5, 7)
+
+
+def test_lookup_codes(spark):
+    d = spark.createDataFrame([("f", "a", 0), ("f", "b", 1), ("g", "a", 0)], "feature string, value string, code long")
+    assert rows_of(encoding.lookup_codes(d, "f", ["b"])) == [("b", 1)]
+    assert encoding.lookup_codes(d, "f").count() == encoding.dictionary_sizes(d)["f"] == 2
