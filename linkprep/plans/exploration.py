@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkprep.operators import profiles
 from linkprep.operators.joins import bounded_broadcast
 from linkprep.plans.common import load
+from linkprep.sources import files
 from linkprep.sources.tables import SCHEMAS
 
 PROFILE_DEVICES_SQL = """
@@ -173,7 +174,7 @@ def describe_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for name in SCHEMAS:
         (df,) = load(spark, data_dir, name)
-        rows += [(name, i, f.name, f.dataType.simpleString().lower()) for i, f in enumerate(df.schema.fields)]
+        rows += [(name, *column) for column in files.describe_schema(df)]
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 

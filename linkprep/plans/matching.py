@@ -303,7 +303,7 @@ def refresh_negatives(spark: SparkSession, data_dir: str, seed: int = 43) -> Dat
     done = [v for v in st.versions(LABELLED) if v[1] == tag]
     if done:
         return st.read(st.version_name(LABELLED, done[-1][0], tag))
-    base = training_pairs(spark, data_dir)
+    training_pairs(spark, data_dir)  # version 1, built unless stored
     latest_seq, latest_tag = st.versions(LABELLED)[-1]
     base = st.read(st.version_name(LABELLED, latest_seq, latest_tag))
 
