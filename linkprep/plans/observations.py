@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkprep.functions.columns import is_known
 from linkprep.operators.entities import one_per_id
@@ -40,7 +41,9 @@ def split_ip_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     st = observation_stages(spark, data_dir)
     st.write(tagged, "ip_by_kind", partition_by=["kind"])
-    return st.read("ip_by_kind").select("kind", "entity_id", "ip", "ip_freq_count", *IP_ANONYMOUS)
+    # The declared schema also reads back a table with no rows (and so no kind folders).
+    schema = T.StructType([f for f in tagged.schema.fields if f.name != "kind"] + [T.StructField("kind", T.StringType())])
+    return st.read("ip_by_kind", schema=schema).select("kind", "entity_id", "ip", "ip_freq_count", *IP_ANONYMOUS)
 
 
 DEVICE_COLUMNS_OUT = ["handle", "device_id", "device_type", "device_os", "country", "ip", "ip_freq_count", *ANONYMOUS, *IP_ANONYMOUS]
