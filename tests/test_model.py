@@ -104,3 +104,12 @@ def test_one_hot_model_has_a_weight_per_category(spark, odd_dir):
     for f in FEATURES:
         n_codes = rows.agg(F.max(f)).first()[0] + 1
         assert table.where(F.col("feature") == f).count() == n_codes
+
+
+def test_pair_features_beat_or_match_the_code_model_on_held_out_pairs(spark, odd_dir):
+    from linkprep.plans import pair_features
+
+    r = pair_features.pair_feature_holdout_accuracy(spark, odd_dir).first()
+    assert r.n_test > 0 and r.n_train > 0
+    assert 0.0 <= r.accuracy_codes <= 1.0
+    assert r.accuracy_pair_features >= r.accuracy_codes - 0.01
