@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from linkprep.functions.columns import sample_hash
 from linkprep.operators import model
 from linkprep.operators.entities import one_per_id
+from linkprep.operators.joins import pair_join
 from linkprep.plans.common import load
 from linkprep.plans.exploration import entity_category_counts
 from linkprep.plans.matching import TRAINING_PAIRS_SQL, matching_stages, training_pairs
@@ -35,8 +36,12 @@ PAIR_FEATURES = ["n_shared_ips", "log_shared_ips", "shared_categories", "same_co
 
 
 def _shared(pairs: DataFrame, device_items: DataFrame, cookie_items: DataFrame, item: str, name: str) -> DataFrame:
-    """Per (device_id, cookie_id) of ``pairs``: the number of ``item`` values both entities have."""
-    per_device = pairs.select("device_id", "cookie_id").join(device_items, "device_id")
+    """Per (device_id, cookie_id) of ``pairs``: the number of ``item`` values both entities have.
+
+    A device in many pairs with many items (a pooled account) multiplies its
+    rows, so the first join salts such devices over several tasks.
+    """
+    per_device = pair_join(pairs.select("device_id", "cookie_id"), device_items, ["device_id"], ["cookie_id"], [item])
     both = per_device.join(cookie_items, ["cookie_id", item])
     return both.groupBy("device_id", "cookie_id").agg(F.count(F.lit(1)).alias(name))
 
