@@ -25,8 +25,17 @@ BROADCAST_BYTES = 64 << 20
 MAX_PAIRS_PER_TASK = 5_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join."""
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, materialize: bool = True) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    ``df`` is usually a small result of a large computation (busy IPs from all
+    observations, frequent-item candidates), so it is checkpointed first:
+    the size check and the join then read the stored rows instead of running
+    the computation twice. Pass ``materialize=False`` for a DataFrame that is
+    already stored.
+    """
+    if materialize:
+        df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
@@ -66,7 +75,7 @@ def salt_hot_keys(
     )
     if hot.isEmpty():
         return left, right, on
-    hot = bounded_broadcast(hot, hot_key_rows)
+    hot = bounded_broadcast(hot, hot_key_rows, materialize=False)
 
     def salted(df: DataFrame, split_cols: Sequence[str], split_flag: bool) -> DataFrame:
         salts = F.coalesce(F.col("_salts"), F.lit(1))

@@ -57,7 +57,7 @@ def ordered_index(
     else:
         local = F.coalesce(F.sum("_w").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (
-        ranged.join(bounded_broadcast(offsets), ["_bucket", *partition_by])
+        ranged.join(bounded_broadcast(offsets, materialize=False), ["_bucket", *partition_by])
         .withColumn(name, (F.col("_offset") + local).cast("long"))
         .drop("_w", "_bucket", "_offset")
     )

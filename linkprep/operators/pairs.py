@@ -124,8 +124,10 @@ def negative_pairs(devices: DataFrame, cookies: DataFrame, limit: int = 2_000_00
     # that is H x N comparisons and at most ``limit`` rows (each owner has a chosen device
     # taking all its partners), then attach the devices by an equi-join on the owner.
     owners = whole.select(F.col("handle").alias("_owner")).distinct()
-    partners = c.crossJoin(bounded_broadcast(owners, BROADCAST_ROWS)).where(F.col("cookie_handle") != F.col("_owner"))
-    devices_by_owner = bounded_broadcast(whole, BROADCAST_ROWS)
+    partners = c.crossJoin(bounded_broadcast(owners, BROADCAST_ROWS, materialize=False)).where(
+        F.col("cookie_handle") != F.col("_owner")
+    )
+    devices_by_owner = bounded_broadcast(whole, BROADCAST_ROWS, materialize=False)
     out = partners.join(devices_by_owner, devices_by_owner.handle == partners._owner).select(*NEGATIVE_COLUMNS)
     if cut:
         last = cut[0]

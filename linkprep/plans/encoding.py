@@ -140,7 +140,7 @@ def one_hot_device_types(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = profiles.sorted_positions(devices, "device_type").checkpoint(eager=True)
     k = vocab.count()
     devs = one_per_id(devices.select("device_id", "device_type"), "device_id")
-    coded = devs.join(bounded_broadcast(vocab), devs.device_type == vocab.value, "left")
+    coded = devs.join(bounded_broadcast(vocab, materialize=False), devs.device_type == vocab.value, "left")
     return coded.select("device_id", "device_type", encoding.one_hot(F.col("position"), k).alias("device_type_vector"))
 
 
