@@ -1,7 +1,8 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///tmp/linkprep -m linkprep JOB DATA_DIR OUTPUT
     python -m linkprep --list
+    spark-submit --py-files linkprep.zip --conf spark.checkpoint.dir=hdfs:///tmp/linkprep \
+        linkprep/__main__.py JOB DATA_DIR OUTPUT
 
 ``DATA_DIR`` holds the input tables as ``<name>.parquet``; ``OUTPUT`` must be
 a new folder. Jobs that read delimited files or arriving files are called
