@@ -71,6 +71,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the project's tables of ``data_dir`` registered as views by name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    # Spill into the test scratch folder, never into the working directory.
+    con.execute(f"SET temp_directory = '{os.path.join(SCRATCH, 'duckdb')}'")
     for name in PROJECT_TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         if not os.path.exists(path):
