@@ -196,6 +196,39 @@ def entities_on_ips(id_ips: DataFrame, max_entities: int | None) -> DataFrame:
     return ent
 
 
+def ids_on_ips(id_ips: DataFrame, max_entities: int | None) -> DataFrame:
+    """One row per (ip, id) with flags ``is_device`` / ``is_cookie`` (seen with indicator 0 / 1),
+    without IPs carrying more than ``max_entities`` distinct IDs.
+
+    The kinds are aggregate outputs, so filtering one kind cannot be pushed
+    below the aggregate; take the sides with ``device_side`` and
+    ``cookie_side``, which keep both flags in use so that the two sides of a
+    join share one scan and one exchange.
+    """
+    ind = F.col(IND)
+    ids = (
+        id_ips.where(F.col("ip").isNotNull() & F.col(ID).isNotNull())
+        .groupBy("ip", F.col(ID).alias("id"))
+        .agg(F.max((ind == 0).cast("int")).alias("is_device"), F.max((ind == 1).cast("int")).alias("is_cookie"))
+    )
+    if max_entities is not None:
+        busy = ids.groupBy("ip").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_entities).select("ip")
+        ids = ids.join(bounded_broadcast(busy), "ip", "left_anti")
+    return ids
+
+
+def device_side(ids: DataFrame) -> DataFrame:
+    """``(ip, device_id)`` rows of ``ids_on_ips``."""
+    both_flags = (F.col("is_device") == 1) & (F.col("is_cookie") >= 0)
+    return ids.where(both_flags).select("ip", F.col("id").alias("device_id"))
+
+
+def cookie_side(ids: DataFrame) -> DataFrame:
+    """``(ip, cookie_id)`` rows of ``ids_on_ips``."""
+    both_flags = (F.col("is_cookie") == 1) & (F.col("is_device") >= 0)
+    return ids.where(both_flags).select("ip", F.col("id").alias("cookie_id"))
+
+
 def shared_ip_pairs(spark: SparkSession, data_dir: str, max_entities: int | None = 1000) -> DataFrame:
     """Ordered pairs of different entities seen on one IP, skipping IPs with more than
     ``max_entities`` distinct IDs.
@@ -267,9 +300,9 @@ def shared_ip_device_cookie_pairs(spark: SparkSession, data_dir: str, max_entiti
     per-pair count is aggregated map-side before the shuffle.
     """
     id_ips, devices, cookies = load(spark, data_dir, "id_ips", "devices", "cookies")
-    ent = entities_on_ips(id_ips, max_entities)
-    dev = ent.where(F.col("ind") == 0).select("ip", F.col("id").alias("device_id"))
-    ck = ent.where(F.col("ind") == 1).select("ip", F.col("id").alias("cookie_id"))
+    ids = ids_on_ips(id_ips, max_entities)
+    dev = device_side(ids)
+    ck = cookie_side(ids)
     if max_entities is not None and max_entities * max_entities <= MAX_PAIRS_PER_TASK:
         joined = dev.join(ck, "ip")
     else:

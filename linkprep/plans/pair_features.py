@@ -30,7 +30,7 @@ from linkprep.plans.exploration import entity_category_counts
 from linkprep.plans.matching import TRAINING_PAIRS_SQL, matching_stages, training_pairs
 from linkprep.plans.model import FEATURES
 from linkprep.plans.encoding import encode_training_pairs
-from linkprep.plans.observations import entities_on_ips
+from linkprep.plans.observations import cookie_side, device_side, ids_on_ips
 
 PAIR_FEATURES = ["n_shared_ips", "log_shared_ips", "shared_categories", "same_country"]
 
@@ -49,9 +49,9 @@ def _shared(pairs: DataFrame, device_items: DataFrame, cookie_items: DataFrame,
 def pair_features(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFrame:
     """``pairs`` (with device_id, cookie_id and the cookie's country) with the pair features added."""
     id_ips, devices = load(spark, data_dir, "id_ips", "devices")
-    ent = entities_on_ips(id_ips, 1000).select("ip", "id", "ind").distinct()
-    dev_ips = ent.where(F.col("ind") == 0).select(F.col("id").alias("device_id"), "ip")
-    ck_ips = ent.where(F.col("ind") == 1).select(F.col("id").alias("cookie_id"), "ip")
+    ids = ids_on_ips(id_ips, 1000)
+    dev_ips = device_side(ids)
+    ck_ips = cookie_side(ids)
     cats = entity_category_counts(spark, data_dir).select(
         F.col("device_or_cookie_id").alias("id"), F.col("device_or_cookie_indicator").alias("ind"), "category_id"
     )
