@@ -101,12 +101,12 @@ def train_gd(
     rows = df.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias("_y"))
     rows.persist()
     try:
+        n = rows.count()  # fills the cache; the row count is the same in every pass
         w = [0.0] * len(features)
         done = 0
         for t in range(1, iterations + 1):
             err = sigmoid(margin(w, features)) - F.col("_y")
-            sums = rows.agg(F.count(F.lit(1)).alias("_n"), *[F.sum(err * F.col(f)).alias(f) for f in features]).first()
-            n = sums["_n"]
+            sums = rows.agg(*[F.sum(err * F.col(f)).alias(f) for f in features]).first()
             grad = [(sums[f] or 0.0) / n if n else 0.0 for f in features]
             a = step / math.sqrt(t)
             new = [wi * (1.0 - a * reg) - a * gi for wi, gi in zip(w, grad)]
