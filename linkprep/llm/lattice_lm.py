@@ -18,16 +18,17 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkprep.llm.storage import stored
-from linkprep.llm.text import LOWER, UPPER
+from linkprep.llm.text import LOWER, UPPER, mixed
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 # Words that are broadcast to all tasks with their scores, at most.
@@ -40,74 +41,123 @@ PRIOR_COUNT = 0.1
 _LOWER = bytes.maketrans(UPPER, LOWER)
 _END = b""  # no word is empty, so this stands for the end of a text
 _WORD_START = "▁"
+_END_PIECE = "</s>"
+# Words whose lattices are held at once.
+_WORDS_AT_ONCE = 5_000
+
+
+class Lattices:
+    """The segmentations of many words at once.
+
+    ``piece[i, k]`` is the piece of ``k + 1`` characters that ends at character ``i`` of
+    the joined words and ``log_p[i, k]`` its log probability, minus infinity if there
+    is none. A character that is no piece itself is spelt as the byte pieces of its
+    UTF-8 form.
+    """
+
+    def __init__(self, words: list[bytes], model: PieceModel):
+        joined = np.frombuffer((_WORD_START + _WORD_START.join(w.decode() for w in words)).encode("utf-32-le"), np.uint32)
+        size = [len(w.decode()) + 1 for w in words]
+        self.size = np.array(size)
+        self.begin = np.cumsum(self.size) - self.size
+        n = len(joined)
+        place = np.arange(n) - np.repeat(self.begin, self.size)  # within the word
+        self.piece = np.full((n, model.longest), -1, np.int32)
+        key = np.zeros(n, np.uint64)
+        for k in range(model.longest):
+            at = np.flatnonzero(place >= k)
+            # Hash of the last k + 1 characters, extended to the left.
+            key[at] = mixed(key[at] * np.uint64(31) + joined[at - k])
+            self.piece[at, k] = model.find(key[at])
+        self.log_p = np.where(self.piece >= 0, model.log_p[self.piece], -np.inf)
+        for i in np.flatnonzero(self.piece[:, 0] < 0):
+            self.log_p[i, 0] = sum(model.log_p[model.byte_pieces[b]] for b in chr(joined[i]).encode())
+        # Longest first, so that the words that reach a position are always the first ones.
+        self.order = np.argsort(-self.size, kind="stable")
+        self.reach = np.searchsorted(-self.size[self.order], -np.arange(1, self.size.max(initial=0) + 1), "right")
+
+    def forward(self) -> np.ndarray:
+        """Log probability of each word up to each of its positions, summed over all segmentations."""
+        width = self.log_p.shape[1]
+        self.before = np.full((len(self.size), self.size.max(initial=0) + width), -np.inf)  # position 0 is column width - 1
+        self.before[:, width - 1] = 0
+        for end, active in enumerate(self.reach):
+            words = self.order[:active]
+            # Column k of both: one step back over a piece of k + 1 characters.
+            paths = self.before[words, end : end + width][:, ::-1] + self.log_p[self.begin[words] + end]
+            best = paths.max(axis=1)
+            self.before[words, end + width] = best + np.log(np.exp(paths - best[:, None]).sum(axis=1))
+        return self.before[np.arange(len(self.size)), self.size + width - 1]
+
+    def expected(self, counts: np.ndarray, n_pieces: int) -> np.ndarray:
+        """How often each piece is used in ``counts`` occurrences of the words, over all segmentations."""
+        self.forward()
+        width = self.log_p.shape[1]
+        share = np.zeros_like(self.before)  # how often a segmentation has a cut at each position
+        share[np.arange(len(self.size)), self.size + width - 1] = counts
+        used = np.zeros_like(self.log_p)
+        for end in range(len(self.reach) - 1, -1, -1):
+            words = self.order[: self.reach[end]]
+            at = self.begin[words] + end
+            paths = self.before[words, end : end + width][:, ::-1] + self.log_p[at] - self.before[words, end + width, None]
+            used[at] = np.exp(paths) * share[words, end + width, None]
+            share[words, end : end + width] += used[at][:, ::-1]
+        known = self.piece >= 0
+        return np.bincount(self.piece[known], used[known], minlength=n_pieces)
 
 
 class PieceModel:
-    """Log probabilities of subword pieces, and the lattice of a word over them."""
+    """Log probabilities of the pieces of a subword vocabulary."""
+
+    def __init__(self, pieces: list[str], log_p: np.ndarray):
+        self.pieces, self.log_p = pieces, log_p
+        self.longest = max(map(len, pieces))
+        ids = {piece: i for i, piece in enumerate(pieces)}
+        self.byte_pieces = [ids[f"<0x{b:02X}>"] for b in range(256)]
+        self.end = ids[_END_PIECE]
+        keys = np.array([self._key(p) for p in pieces], np.uint64)
+        self.by_key = np.argsort(keys)
+        self.keys = keys[self.by_key]
+        # Most strings are no pieces; a table over 22 bits of the key tells so for nearly all of them.
+        self.maybe = np.zeros(1 << 22, bool)
+        self.maybe[self.keys >> np.uint64(42)] = True
 
-    def __init__(self, log_p: dict[str, float]):
-        self.log_p = log_p
-        self.longest = max(map(len, log_p))
+    @staticmethod
+    def _key(piece: str) -> int:
+        key = np.zeros(1, np.uint64)
+        for character in reversed(piece):
+            key = mixed(key * np.uint64(31) + np.uint64(ord(character)))
+        return int(key[0])
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The piece of each key, or -1."""
+        found = np.full(len(keys), -1, np.int32)
+        check = np.flatnonzero(self.maybe[keys >> np.uint64(42)])
+        at = np.minimum(np.searchsorted(self.keys, keys[check]), len(self.keys) - 1)
+        hit = self.keys[at] == keys[check]
+        found[check[hit]] = self.by_key[at[hit]]
+        return found
 
     @classmethod
     def from_vocabulary(cls, path: str) -> PieceModel:
         """The pieces of a sentencepiece file. Their scores only rank them, so probabilities follow Zipf's law."""
         vocabulary = sentencepiece.SentencePieceProcessor(model_file=path)
-        ids = range(vocabulary.get_piece_size())
-        ranked = sorted((i for i in ids if not vocabulary.is_unknown(i)), key=lambda i: (-vocabulary.get_score(i), i))
-        total = sum(1 / (rank + 10) for rank in range(len(ranked)))
-        return cls({vocabulary.id_to_piece(i): -math.log((rank + 10) * total) for rank, i in enumerate(ranked)})
+        ids = [i for i in range(vocabulary.get_piece_size()) if not vocabulary.is_unknown(i)]
+        ids.sort(key=lambda i: (-vocabulary.get_score(i), i))
+        weights = 1 / (np.arange(len(ids)) + 10)
+        return cls([vocabulary.id_to_piece(i) for i in ids], np.log(weights / weights.sum()))
 
-    def edges(self, word: str) -> list[list[tuple[int, float, str]]]:
-        """For each position of the word, the pieces that end there: start, log probability, piece.
+    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+        """Log probability of each word; the end of a text is a piece of its own."""
+        is_end = np.array([w == _END for w in words], bool)
+        return np.where(is_end, self.log_p[self.end], Lattices(words, self).forward())
 
-        A character that is no piece itself is spelt as the byte pieces of its UTF-8 form.
-        """
-        log_p, longest = self.log_p, self.longest
-        found: list[list[tuple[int, float, str]]] = [[]]
-        for end in range(1, len(word) + 1):
-            here = []
-            for start in range(max(0, end - longest), end):
-                piece = word[start:end]
-                if piece in log_p:
-                    here.append((start, log_p[piece], piece))
-            if not here or here[-1][0] != end - 1:
-                spelt = sum(log_p[f"<0x{b:02X}>"] for b in word[end - 1].encode("utf-8", "replace"))
-                here.append((end - 1, spelt, ""))
-            found.append(here)
-        return found
-
-    @staticmethod
-    def forward(edges: list[list[tuple[int, float, str]]]) -> list[float]:
-        """Log probability of each prefix, summed over all its segmentations."""
-        total = [0.0]
-        for here in edges[1:]:
-            paths = [total[start] + p for start, p, _ in here]
-            best = max(paths)
-            total.append(best if len(paths) == 1 else best + math.log(sum([math.exp(x - best) for x in paths])))
-        return total
-
-    def log_probability(self, word: bytes) -> float:
-        if word == _END:
-            return self.log_p["</s>"]
-        return self.forward(self.edges(_WORD_START + word.decode("utf-8", "replace")))[-1]
-
-    def add_expected(self, word: bytes, count: float, expected: dict[str, float]) -> None:
-        """Add how often each piece is used in ``count`` occurrences of the word, over all segmentations."""
-        if word == _END:
-            expected["</s>"] += count
-            return
-        edges = self.edges(_WORD_START + word.decode("utf-8", "replace"))
-        before = self.forward(edges)
-        share = [0.0] * len(edges)  # probability that a segmentation has a cut here
-        share[-1] = count
-        for end in range(len(edges) - 1, 0, -1):
-            if share[end] > 0:
-                for start, p, piece in edges[end]:
-                    used = share[end] * math.exp(before[start] + p - before[end])
-                    share[start] += used
-                    if piece:
-                        expected[piece] += used
+    def expected(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
+        """How often each piece is used in all occurrences of the words."""
+        is_end = np.array([w == _END for w in words], bool)
+        used = Lattices(words, self).expected(np.where(is_end, 0, counts), len(self.pieces))
+        used[self.end] += counts[is_end].sum()
+        return used
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -147,24 +197,27 @@ def count_words(docs: DataFrame, held_out: Column) -> DataFrame:
     return rows.mapInArrow(counted, "word binary, n long, c long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _WORDS_AT_ONCE):
+            yield batch.slice(start, _WORDS_AT_ONCE)
+
+
 def adapted(words: DataFrame, start: PieceModel) -> PieceModel:
     """The piece model after one round of expectation maximisation over the training counts ``c``."""
     model = words.sparkSession.sparkContext.broadcast(start)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expected: dict[str, float] = defaultdict(float)
-        for batch in batches:
-            for word, c in zip(batch["word"].to_pylist(), batch["c"].to_pylist()):
-                model.value.add_expected(word, c, expected)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(expected), pa.string()), pa.array(list(expected.values()), pa.float64())], ["piece", "used"]
-        )
+        used = np.zeros(len(model.value.pieces))
+        for batch in _parts(batches):
+            used += model.value.expected(batch["word"].to_pylist(), batch["c"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(used))), pa.array(used)], ["piece", "used"])
 
-    used = words.where("c > 0").select("word", "c").mapInArrow(expect, "piece string, used double")
-    # At most one row for each piece of the vocabulary.
-    counts = {r.piece: r.used for r in used.groupBy("piece").agg(F.sum("used").alias("used")).collect()}
-    total = sum(counts.values()) + PRIOR_COUNT * len(start.log_p)
-    return PieceModel({p: math.log((counts.get(p, 0.0) + PRIOR_COUNT) / total) for p in start.log_p})
+    used = words.where("c > 0").select("word", "c").mapInArrow(expect, "piece long, used double")
+    counts = np.full(len(start.pieces), PRIOR_COUNT)
+    for piece, n in used.groupBy("piece").agg(F.sum("used")).collect():  # one row for each piece of the vocabulary
+        counts[piece] += n
+    return PieceModel(start.pieces, np.log(counts / counts.sum()))
 
 
 def word_scores(words: DataFrame, pieces: PieceModel) -> DataFrame:
@@ -172,9 +225,9 @@ def word_scores(words: DataFrame, pieces: PieceModel) -> DataFrame:
     model = words.sparkSession.sparkContext.broadcast(pieces)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            log_p = [model.value.log_probability(w) / math.log(10) for w in batch["word"].to_pylist()]
-            yield batch.append_column("log_p", pa.array(log_p, pa.float64()))
+        for batch in _parts(batches):
+            log_p = model.value.log_probabilities(batch["word"].to_pylist()) / math.log(10)
+            yield batch.append_column("log_p", pa.array(log_p))
 
     return words.mapInArrow(scored, "word binary, n long, c long, log_p double")
 

@@ -123,15 +123,26 @@ class Text:
     def words_per_row(self) -> np.ndarray:
         return np.bincount(self.word_row, minlength=self.n_rows)
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the bytes in each span; equal bytes have equal hashes wherever they stand."""
-        up, down = _Powers.of(len(self.data) + 1)
+    def _prefixes(self) -> np.ndarray:
+        """Polynomial hash of all bytes before each position."""
         if self._prefix is None:
+            up, _ = _Powers.of(len(self.data) + 1)
             self._prefix = np.zeros(len(self.data) + 1, np.uint64)
             np.cumsum(_BYTE_CODES[self.data] * up[: len(self.data)], out=self._prefix[1:])
-        spans = (self._prefix[ends] - self._prefix[starts]) * down[starts]
+        return self._prefix
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the bytes in each span; equal bytes have equal hashes wherever they stand."""
+        prefix, (_, down) = self._prefixes(), _Powers.of(len(self.data) + 1)
+        spans = (prefix[ends] - prefix[starts]) * down[starts]
         return mixed(spans + (ends - starts).astype(np.uint64))
 
+    def grams(self, size: int) -> np.ndarray:
+        """The hash of the ``size`` bytes from every position on, across row ends."""
+        prefix, (_, down) = self._prefixes(), _Powers.of(len(self.data) + 1)
+        n = max(len(self.data) - size + 1, 0)
+        return mixed((prefix[size : size + n] - prefix[:n]) * down[:n])
+
     def windows(self, word_hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of ``size`` consecutive words within a row."""
         n = len(word_hashes) - size + 1
