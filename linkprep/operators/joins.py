@@ -25,8 +25,10 @@ BROADCAST_BYTES = 64 << 20
 MAX_PAIRS_PER_TASK = 5_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, materialize: bool = True) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROWS, materialize: bool = True, max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it is small in rows and in bytes, else leave it to a shuffle join.
 
     ``df`` is usually a small result of a large computation (busy IPs from all
     observations, frequent-item candidates), so it is checkpointed first:
@@ -36,8 +38,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, materialize
     """
     if materialize:
         df = df.checkpoint(eager=True)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    fixed = {"tinyint", "smallint", "int", "bigint", "float", "double", "boolean", "date", "timestamp"}
+    texts = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c, kind in df.dtypes if kind not in fixed]
+    row_bytes = sum(texts, F.lit(8 * (len(df.columns) + 1))).cast("long")
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(row_bytes)).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
 
 
 def salt_hot_keys(
