@@ -16,5 +16,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     did it. The table stays there; old ones can be removed when no job runs.
     """
     path = f"{storage_root(df.sparkSession)}/text/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
