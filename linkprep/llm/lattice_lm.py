@@ -235,8 +235,8 @@ def word_scores(words: DataFrame, pieces: PieceModel) -> DataFrame:
 def _frequent(words: DataFrame, most: int) -> DataFrame:
     """The words of at least some power of two occurrences, the lowest power that leaves at most ``most``."""
     sizes = words.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().orderBy(F.desc("power")).collect()
-    kept, lowest = 0, 63
-    for power, count in sizes:  # at most 63 rows
+    kept, lowest = 0, 62
+    for power, count in sizes:  # one row for each power
         kept += count
         if kept > most:
             break
