@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from linkprep.functions.columns import is_known
 from linkprep.operators.entities import one_per_id
 from linkprep.operators.joins import MAX_PAIRS_PER_TASK, bounded_broadcast, pair_join
+from linkprep.operators.pairs import query_device
 from linkprep.plans.common import load, stages
 from linkprep.sources.store import Stages
 from linkprep.sources.tables import ANONYMOUS, IP_ANONYMOUS
@@ -276,11 +277,12 @@ def device_observation_expansion(spark: SparkSession, data_dir: str) -> DataFram
 
 
 SHARED_IP_DEVICE_COOKIE_PAIRS_SQL = """
-WITH ent AS (SELECT DISTINCT ip, device_or_cookie_id AS id, device_or_cookie_indicator AS ind
-             FROM id_ips WHERE ip IS NOT NULL),
-kept AS (SELECT * FROM ent WHERE ip IN (SELECT ip FROM ent GROUP BY ip HAVING count(DISTINCT id) <= 1000)),
+WITH od AS (SELECT DISTINCT device_id FROM devices WHERE handle IS NULL OR handle = '-1'),
+q AS (SELECT * FROM od ORDER BY substr(md5('42:' || device_id), 1, 8), device_id LIMIT 1),
+ent AS (SELECT DISTINCT ip, device_or_cookie_id AS id, device_or_cookie_indicator AS ind
+        FROM id_ips WHERE ip IS NOT NULL),
 p AS (SELECT d.id AS device_id, c.id AS cookie_id, count(*) AS n_shared_ips
-      FROM kept d JOIN kept c ON d.ip = c.ip AND d.ind = 0 AND c.ind = 1 GROUP BY d.id, c.id),
+      FROM ent d JOIN q ON q.device_id = d.id JOIN ent c ON d.ip = c.ip AND d.ind = 0 AND c.ind = 1 GROUP BY d.id, c.id),
 dh AS (SELECT DISTINCT device_id, handle FROM devices),
 ch AS (SELECT DISTINCT cookie_id, handle FROM cookies)
 SELECT p.device_id, p.cookie_id, p.n_shared_ips,
@@ -290,23 +292,18 @@ FROM p LEFT JOIN dh ON dh.device_id = p.device_id LEFT JOIN ch ON ch.cookie_id =
 """
 
 
-def shared_ip_device_cookie_pairs(spark: SparkSession, data_dir: str, max_entities: int | None = 1000) -> DataFrame:
-    """Candidate device-cookie pairs blocked by IP: every device and cookie seen on a common IP
-    (IPs with at most ``max_entities`` distinct IDs), with the number of IPs they share and a
-    label: 1 for the same known owner, 0 for different known owners, NULL when either is unknown.
+def shared_ip_device_cookie_pairs(spark: SparkSession, data_dir: str, device_id: str | None = None) -> DataFrame:
+    """Every cookie seen on an IP of the query device (default: as in ``candidate_pairs``), with the
+    number of IPs they share and a label: 1 for the same known owner, 0 for different known owners,
+    NULL when either is unknown.
 
-    Pairing through shared IPs replaces the all-pairs product by the pairs that
-    have evidence. Each kept IP yields at most ``max_entities**2`` pairs; the
-    per-pair count is aggregated map-side before the shuffle.
+    No IP is left out, however many entities use it: one device has few IPs, so
+    each cookie observation is matched against a short list.
     """
     id_ips, devices, cookies = load(spark, data_dir, "id_ips", "devices", "cookies")
-    ids = ids_on_ips(id_ips, max_entities)
-    dev = device_side(ids)
-    ck = cookie_side(ids)
-    if max_entities is not None and max_entities * max_entities <= MAX_PAIRS_PER_TASK:
-        joined = dev.join(ck, "ip")
-    else:
-        joined = pair_join(dev, ck, ["ip"], ["device_id"], ["cookie_id"])
+    ids = ids_on_ips(id_ips, None)
+    dev = device_side(ids).join(F.broadcast(query_device(devices, device_id).select("device_id")), "device_id")  # one device
+    joined = cookie_side(ids).join(bounded_broadcast(dev), "ip")
     shared = joined.groupBy("device_id", "cookie_id").agg(F.count(F.lit(1)).alias("n_shared_ips"))
     dh = one_per_id(devices.select("device_id", F.col("handle").alias("_dh")), "device_id")
     ch = one_per_id(cookies.select("cookie_id", F.col("handle").alias("_ch")), "cookie_id")

@@ -3,8 +3,9 @@
 The code-based match model sees five categories as magnitudes and nothing
 that relates the device to the cookie. Here each labelled pair gets:
 
-* ``n_shared_ips``: IPs both were seen on (IPs with more than 1,000 entities
-  are left out, like the gateway IP),
+* ``n_shared_ips``: IPs both were seen on,
+* ``shared_ip_weight``: the same, each IP counted as one over the number of its
+  entities, so a gateway that everyone uses says little,
 * ``shared_categories``: property categories both were seen in,
 * ``same_country``: 1 when the device's and the cookie's country are equal.
 
@@ -32,7 +33,7 @@ from linkprep.plans.model import FEATURES
 from linkprep.plans.encoding import encode_training_pairs
 from linkprep.plans.observations import cookie_side, device_side, ids_on_ips
 
-PAIR_FEATURES = ["n_shared_ips", "log_shared_ips", "shared_categories", "same_country"]
+PAIR_FEATURES = ["n_shared_ips", "log_shared_ips", "shared_ip_weight", "shared_categories", "same_country"]
 
 
 def _shared(pairs: DataFrame, device_items: DataFrame, cookie_items: DataFrame, item: str, name: str) -> DataFrame:
@@ -43,14 +44,16 @@ def _shared(pairs: DataFrame, device_items: DataFrame, cookie_items: DataFrame,
     """
     per_device = pair_join(pairs.select("device_id", "cookie_id"), device_items, ["device_id"], ["cookie_id"], [item])
     both = per_device.join(cookie_items, ["cookie_id", item])
-    return both.groupBy("device_id", "cookie_id").agg(F.count(F.lit(1)).alias(name))
+    weight = [F.sum("weight").alias("_weight")] if "weight" in device_items.columns else []
+    return both.groupBy("device_id", "cookie_id").agg(F.count(F.lit(1)).alias(name), *weight)
 
 
 def pair_features(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFrame:
     """``pairs`` (with device_id, cookie_id and the cookie's country) with the pair features added."""
     id_ips, devices = load(spark, data_dir, "id_ips", "devices")
-    ids = ids_on_ips(id_ips, 1000)
-    dev_ips = device_side(ids)
+    ids = ids_on_ips(id_ips, None)
+    weights = ids.groupBy("ip").agg((1 / F.count(F.lit(1))).alias("weight"))
+    dev_ips = device_side(ids).join(weights, "ip")
     ck_ips = cookie_side(ids)
     cats = entity_category_counts(spark, data_dir).select(
         F.col("device_or_cookie_id").alias("id"), F.col("device_or_cookie_indicator").alias("ind"), "category_id"
@@ -70,6 +73,7 @@ def pair_features(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataF
         *pairs.columns,
         shared_ips.alias("n_shared_ips"),
         F.log1p(shared_ips).alias("log_shared_ips"),
+        F.coalesce("_weight", F.lit(0.0)).alias("shared_ip_weight"),
         F.coalesce("shared_categories", F.lit(0)).cast("double").alias("shared_categories"),
         F.coalesce((F.col("_device_country") == F.col("country")).cast("double"), F.lit(0.0)).alias("same_country"),
     )
@@ -78,10 +82,10 @@ def pair_features(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataF
 TRAINING_PAIR_FEATURES_SQL = f"""
 WITH tp AS ({TRAINING_PAIRS_SQL}),
 ent AS (SELECT DISTINCT ip, device_or_cookie_id AS id, device_or_cookie_indicator AS ind FROM id_ips WHERE ip IS NOT NULL),
-kept AS (SELECT * FROM ent WHERE ip IN (SELECT ip FROM ent GROUP BY ip HAVING count(DISTINCT id) <= 1000)),
-ips AS (SELECT tp.device_id, tp.cookie_id, count(*) AS n
-        FROM tp JOIN kept d ON d.id = tp.device_id AND d.ind = 0
-                JOIN kept c ON c.id = tp.cookie_id AND c.ind = 1 AND c.ip = d.ip
+ipw AS (SELECT ip, 1.0 / count(DISTINCT id) AS weight FROM ent GROUP BY ip),
+ips AS (SELECT tp.device_id, tp.cookie_id, count(*) AS n, sum(ipw.weight) AS w
+        FROM tp JOIN ent d ON d.id = tp.device_id AND d.ind = 0 JOIN ipw ON ipw.ip = d.ip
+                JOIN ent c ON c.id = tp.cookie_id AND c.ind = 1 AND c.ip = d.ip
         GROUP BY tp.device_id, tp.cookie_id),
 cats AS (SELECT DISTINCT p.device_or_cookie_id AS id, p.device_or_cookie_indicator AS ind, l.category_id
          FROM id_properties p JOIN (SELECT DISTINCT property_id, category_id FROM property_categories) l
@@ -95,6 +99,7 @@ dc AS (SELECT DISTINCT device_id, country AS device_country FROM devices)
 SELECT tp.handle, tp.device_id, tp.device_type, tp.device_os, tp.cookie_id, tp.computer_os_type,
        tp.browser_version, tp.country, tp.flag,
        CAST(coalesce(ips.n, 0) AS DOUBLE) AS n_shared_ips, ln(1 + coalesce(ips.n, 0)) AS log_shared_ips,
+       CAST(coalesce(ips.w, 0) AS DOUBLE) AS shared_ip_weight,
        CAST(coalesce(shc.n, 0) AS DOUBLE) AS shared_categories,
        CASE WHEN dc.device_country = tp.country THEN 1.0 ELSE 0.0 END AS same_country
 FROM tp LEFT JOIN ips ON ips.device_id = tp.device_id AND ips.cookie_id = tp.cookie_id

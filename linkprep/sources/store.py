@@ -9,19 +9,17 @@ unfinished attempt that is ignored, and the rerun writes a new attempt next to
 it. Nothing is ever overwritten or deleted, so a reader never sees half a table.
 
 Stage folders are keyed by the job name, a fingerprint of the input files
-(path, size and modification time), the job's parameters and a hash of this
-library's source: the same job over the same inputs with the same code
-resumes, while changed inputs or changed code get new folders. The optional
+(path, size and modification time), the job's parameters and a declared version:
+the same job over the same inputs resumes, while changed inputs get new folders.
+Raise ``TABLES_VERSION`` with every change that alters what a job stores. The optional
 session setting ``spark.linkprep.storage.namespace`` adds a folder level, to keep
 separate environments (or test sessions) apart under one checkpoint folder.
 """
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
-import pathlib
 import tempfile
 import time
 import uuid
@@ -30,6 +28,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS = "_SUCCESS"
+# Version of what the jobs store; tables of another version are not reused.
+TABLES_VERSION = 2
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -52,17 +52,6 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/linkprep" + (f"/{namespace}" if namespace else "")
 
 
-@functools.cache
-def code_version() -> str:
-    """Hash of the library's Python sources, so stages written by other code are not reused."""
-    package = pathlib.Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for path in sorted(package.rglob("*.py")):
-        digest.update(str(path.relative_to(package)).encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -74,6 +63,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is missing)."""
     fs, jpath = _fs(spark, path)
@@ -124,10 +118,11 @@ class Stages:
         job: str,
         inputs: Iterable[str] = (),
         params: dict | None = None,
+        version: int | None = None,
     ):
         self.spark = spark
         key = hashlib.sha1(
-            json.dumps([code_version(), fingerprint(spark, inputs), params or {}], sort_keys=True, default=str).encode()
+            json.dumps([version or TABLES_VERSION, fingerprint(spark, inputs), params or {}], sort_keys=True, default=str).encode()
         ).hexdigest()[:16]
         self.base = f"{storage_root(spark)}/{job}/{key}"
 

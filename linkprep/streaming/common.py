@@ -17,9 +17,12 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linkprep.sources.store import Stages, finished_attempts
+from linkprep.sources.store import Stages, finished_attempts, is_folder, path_exists
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Version of the streams' state and output. It is apart from that of other tables, so that a
+# new release goes on from the checkpoint; raise it only when old state can't be continued.
+STREAMS_VERSION = 1
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -31,7 +34,16 @@ def file_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Files arriving in ``source_dir`` (matching ``pattern``), read with a declared schema."""
+    """Files arriving in ``source_dir`` (matching ``pattern``), read with a declared schema.
+
+    A ``pattern`` without wildcards names a table: either one file, or a folder
+    whose part files are streamed. A missing table is an error.
+    """
+    if "*" not in pattern:
+        if is_folder(spark, f"{source_dir}/{pattern}"):
+            source_dir, pattern = f"{source_dir}/{pattern}", "*.parquet"
+        elif not path_exists(spark, f"{source_dir}/{pattern}"):
+            raise FileNotFoundError(f"{source_dir} has no {pattern}")
     reader = spark.readStream.format(fmt).schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -39,7 +51,7 @@ def file_stream(
 
 
 def stream_stages(spark: SparkSession, job: str, source_dir: str, pattern: str, **params) -> Stages:
-    return Stages(spark, job, (), {"source": source_dir, "pattern": pattern, **params})
+    return Stages(spark, job, (), {"source": source_dir, "pattern": pattern, **params}, STREAMS_VERSION)
 
 
 @contextlib.contextmanager

@@ -7,7 +7,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_checks import rows_of
 from linkprep.functions.columns import sample_hash, strip_id_prefix, utc_day
 from linkprep.operators import encoding, entities, pairs, profiles
 from linkprep.operators.joins import pair_join

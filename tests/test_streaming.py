@@ -7,10 +7,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from conftest import duck
+from table_checks import duck
 from linkprep.sources.tables import SCHEMAS
 from linkprep.streaming import clicks as sc
 from linkprep.streaming import id_ips as si
@@ -120,3 +121,20 @@ def test_ip_observation_ingest_dedupes_and_quarantines(spark, scratch):
     from linkprep.streaming.common import read_batches
 
     assert read_batches(st, "quarantine", SCHEMAS["id_ips"]).where(F.col("ip") != "ip1").count() == 3
+
+
+@pytest.mark.parametrize("job, table", [("stream_dedupe_clicks", "ad_clicks"), ("stream_ingest_id_ips", "id_ips")])
+def test_a_folder_of_parts_streams_like_one_file(spark, small_dir, scratch, job, table):
+    from linkprep.streaming import clicks, id_ips
+
+    run = getattr(clicks, job, None) or getattr(id_ips, job)
+    spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    one, parts = run(spark, small_dir), run(spark, scratch)
+    assert one.count() > 0 and one.exceptAll(parts).isEmpty() and parts.exceptAll(one).isEmpty()
+
+
+def test_a_missing_stream_source_is_an_error(spark, scratch):
+    from linkprep.streaming.clicks import stream_dedupe_clicks
+
+    with pytest.raises(FileNotFoundError):
+        stream_dedupe_clicks(spark, scratch)
