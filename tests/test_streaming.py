@@ -34,12 +34,18 @@ BATCHES = [
 ]
 
 
+ARRIVAL = int(datetime.datetime.now().timestamp()) - 3600
+
+
 def write_files(spark, folder, name, batches, schema, start=0):
     """Write each batch as one arriving Parquet file ``<name>-<n>.parquet``."""
     arrow_schema = to_arrow_schema(schema)
     for i, rows in enumerate(batches, start):
         table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=arrow_schema)
-        pq.write_table(table, os.path.join(folder, f"{name}-{i:03d}.parquet"))
+        path = os.path.join(folder, f"{name}-{i:03d}.parquet")
+        pq.write_table(table, path)
+        # Streams read files by age: each is a second younger than the one before.
+        os.utime(path, (ARRIVAL + i, ARRIVAL + i))
 
 
 def all_rows(batches):
