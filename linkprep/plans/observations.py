@@ -218,6 +218,17 @@ def ids_on_ips(id_ips: DataFrame, max_entities: int | None) -> DataFrame:
     return ids
 
 
+def stored_ids_on_ips(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``ids_on_ips`` for all IPs, and ``(ip, n_ids)``: how many IDs each IP has.
+
+    Both are stored, so the jobs that compare entities by IP aggregate the observations once.
+    """
+    (id_ips,) = load(spark, data_dir, "id_ips")
+    st = stages(spark, "ids_on_ips", data_dir, ["id_ips"])
+    ids = st.table("ids", lambda: ids_on_ips(id_ips, None))
+    return ids, st.table("sizes", lambda: ids.groupBy("ip").agg(F.count(F.lit(1)).alias("n_ids")))
+
+
 def device_side(ids: DataFrame) -> DataFrame:
     """``(ip, device_id)`` rows of ``ids_on_ips``."""
     both_flags = (F.col("is_device") == 1) & (F.col("is_cookie") >= 0)
@@ -300,8 +311,8 @@ def shared_ip_device_cookie_pairs(spark: SparkSession, data_dir: str, device_id:
     No IP is left out, however many entities use it: one device has few IPs, so
     each cookie observation is matched against a short list.
     """
-    id_ips, devices, cookies = load(spark, data_dir, "id_ips", "devices", "cookies")
-    ids = ids_on_ips(id_ips, None)
+    devices, cookies = load(spark, data_dir, "devices", "cookies")
+    ids, _ = stored_ids_on_ips(spark, data_dir)
     dev = device_side(ids).join(F.broadcast(query_device(devices, device_id).select("device_id")), "device_id")  # one device
     joined = cookie_side(ids).join(bounded_broadcast(dev), "ip")
     shared = joined.groupBy("device_id", "cookie_id").agg(F.count(F.lit(1)).alias("n_shared_ips"))
