@@ -1,12 +1,14 @@
 """Binary logistic regression for device-cookie matching.
 
-Two trainers, both without intercept:
+Three trainers:
 
-* ``train_lbfgs`` – ``spark.ml`` ``LogisticRegression`` (L-BFGS, no penalty).
+* ``train_lbfgs`` – ``spark.ml`` ``LogisticRegression`` (L-BFGS, no penalty, no intercept).
   Each iteration is one distributed tree aggregate over the rows.
 * ``train_gd`` – plain full-batch gradient descent with a decaying step and an
   L2 term, one ``agg`` pass over the cached rows per iteration. ``spark.ml``
   has no such solver, and only the weights live on the driver.
+* ``train_newton`` – Newton's method with an L2 term for a handful of features:
+  exact to many digits in a few passes. ``spark.ml`` cannot penalise an intercept.
 
 Scoring is a column expression, so it stays inside generated code.
 """
@@ -16,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,6 +124,52 @@ def train_gd(
     return coefficient_table(df.sparkSession, features, w, iterations=done)
 
 
+def train_newton(
+    df: DataFrame, features: Sequence[str], label: str = "flag", reg: float = 0.01, tol: float = 1e-9, max_iter: int = 100
+) -> DataFrame:
+    """Minimise the mean log-loss plus ``reg / 2`` times the squared weights.
+
+    Each pass sums the loss, its gradient and its curvature over the cached
+    rows; a step that raised the loss is halved. A constant column serves as a
+    penalised intercept. Without rows all weights are 0.
+    """
+    k = len(features)
+    upper = [(i, j) for i in range(k) for j in range(i, k)]
+    rows = df.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias("_y"))
+    rows.persist()
+    try:
+        w, step, lowest = np.zeros(k), np.zeros(k), math.inf
+        for _ in range(max_iter):
+            m = margin(w, features)
+            p = sigmoid(m)
+            log_loss = F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m))) - F.col("_y") * m
+            means = rows.agg(
+                F.avg(log_loss),
+                *[F.avg((p - F.col("_y")) * F.col(f)) for f in features],
+                *[F.avg(p * (1 - p) * F.col(features[i]) * F.col(features[j])) for i, j in upper],
+            ).first()
+            if means[0] is None:
+                break
+            loss = means[0] + reg / 2 * float(w @ w)
+            if loss > lowest + 1e-12:
+                step = step / 2
+                w = w - step
+                continue
+            lowest = loss
+            curvature = np.eye(k) * reg
+            for (i, j), value in zip(upper, means[k + 1 :]):
+                curvature[i, j] += value
+                if i != j:
+                    curvature[j, i] += value
+            step = -np.linalg.solve(curvature, np.array(means[1 : k + 1]) + reg * w)
+            w = w + step
+            if np.linalg.norm(step) < tol:
+                break
+    finally:
+        rows.unpersist()
+    return coefficient_table(df.sparkSession, features, w.tolist())
+
+
 def predict(df: DataFrame, weights: Sequence[float], features: Sequence[str] = MATCH_FEATURES, threshold: float = 0.5) -> DataFrame:
     """Add ``probability = sigmoid(w.x)`` and ``prediction`` (1 when above the threshold; a tie gives 0)."""
     p = sigmoid(margin(weights, features))

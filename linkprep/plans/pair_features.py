@@ -31,13 +31,14 @@ from linkprep.plans.exploration import entity_category_counts
 from linkprep.plans.matching import TRAINING_PAIRS_SQL, matching_stages, training_pairs
 from linkprep.plans.model import FEATURES
 from linkprep.plans.encoding import encode_training_pairs
-from linkprep.plans.observations import cookie_side, device_side, ids_on_ips
+from linkprep.plans.observations import cookie_side, device_side, stored_ids_on_ips
 
 PAIR_FEATURES = ["n_shared_ips", "log_shared_ips", "shared_ip_weight", "shared_categories", "same_country"]
 
 
-def _shared(pairs: DataFrame, device_items: DataFrame, cookie_items: DataFrame, item: str, name: str) -> DataFrame:
-    """Per (device_id, cookie_id) of ``pairs``: the number of ``item`` values both entities have.
+def shared_items(pairs: DataFrame, device_items: DataFrame, cookie_items: DataFrame, item: str, name: str) -> DataFrame:
+    """Per (device_id, cookie_id) of ``pairs``: the number of ``item`` values both entities have, and
+    the sum of their ``weight`` (as ``_weight``) when the device's items have one.
 
     A device in many pairs with many items (a pooled account) multiplies its
     rows, so the first join salts such devices over several tasks.
@@ -50,18 +51,17 @@ def _shared(pairs: DataFrame, device_items: DataFrame, cookie_items: DataFrame,
 
 def pair_features(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFrame:
     """``pairs`` (with device_id, cookie_id and the cookie's country) with the pair features added."""
-    id_ips, devices = load(spark, data_dir, "id_ips", "devices")
-    ids = ids_on_ips(id_ips, None)
-    weights = ids.groupBy("ip").agg((1 / F.count(F.lit(1))).alias("weight"))
-    dev_ips = device_side(ids).join(weights, "ip")
+    (devices,) = load(spark, data_dir, "devices")
+    ids, sizes = stored_ids_on_ips(spark, data_dir)
+    dev_ips = device_side(ids).join(sizes.select("ip", (1 / F.col("n_ids")).alias("weight")), "ip")
     ck_ips = cookie_side(ids)
     cats = entity_category_counts(spark, data_dir).select(
         F.col("device_or_cookie_id").alias("id"), F.col("device_or_cookie_indicator").alias("ind"), "category_id"
     )
     dev_cats = cats.where(F.col("ind") == 0).select(F.col("id").alias("device_id"), "category_id")
     ck_cats = cats.where(F.col("ind") == 1).select(F.col("id").alias("cookie_id"), "category_id")
-    ips = _shared(pairs, dev_ips, ck_ips, "ip", "n_shared_ips")
-    categories = _shared(pairs, dev_cats, ck_cats, "category_id", "shared_categories")
+    ips = shared_items(pairs, dev_ips, ck_ips, "ip", "n_shared_ips")
+    categories = shared_items(pairs, dev_cats, ck_cats, "category_id", "shared_categories")
     dev_country = one_per_id(devices.select("device_id", F.col("country").alias("_device_country")), "device_id")
     out = (
         pairs.join(ips, ["device_id", "cookie_id"], "left")
