@@ -71,16 +71,6 @@ def is_not_equal(c: Column | str, value) -> Column:
     return ~_col(c).eqNullSafe(F.lit(value))
 
 
-def cast_strict(c: Column | str, data_type: str) -> Column:
-    """A cast that fails the job on malformed text (Spark's ANSI cast)."""
-    return _col(c).cast(data_type)
-
-
-def cast_lenient(c: Column | str, data_type: str) -> Column:
-    """A cast that gives NULL for malformed text."""
-    return F.try_cast(_col(c), data_type) if hasattr(F, "try_cast") else _col(c).try_cast(data_type)
-
-
 def field(fields: Column | str, i: int) -> Column:
     """Field ``i`` (0-based) of a split record; NULL when the record is shorter."""
     return F.get(_col(fields), i)

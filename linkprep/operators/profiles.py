@@ -124,9 +124,12 @@ def column_profile(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def approx_distinct(df: DataFrame, table: str, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-NULL values, one row per column."""
-    wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
+def approx_distinct(df: DataFrame, table: str, columns: Sequence[str], log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimates of distinct non-NULL values, one row per column.
+
+    ``2**log_buckets`` buckets give a standard error of about ``0.83 / sqrt(2**log_buckets)``: 0.65% for 14.
+    """
+    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, log_buckets)).alias(c) for c in columns])
     rows = F.array(
         *[
             F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).cast("double").alias("approx_distinct"))

@@ -32,6 +32,26 @@ def test_raw_lines_split_on_every_comma_and_drop_the_header(spark, scratch):
     assert got == [("1", "", "3"), ("", "2", "")]
 
 
+def test_raw_observations_keep_every_line(spark, scratch):
+    names = ",".join(SCHEMAS["id_ips"].names)
+    # Made-up lines: two good ones (a repeat), an empty field, a short line, words and an oversized number.
+    good = "id_1,0,ip1,5,a,b,c,d,e"
+    bad = {"id_1,0,ip1,5": "fields", "": "fields", "id_1,0,ip1,N/A,a,b,c,d,e": "number",
+           "id_1,9999999999,ip1,5,a,b,c,d,e": "number", "id_1,,ip1,5,a,b,c,d,e": "number"}
+    path = os.path.join(scratch, "lines.txt")
+    with open(path, "w") as f:
+        f.write("\n".join([names, good, good, ",1,,7,,,,,", *bad]) + "\n")
+    rows = files.ingest_raw_ip_lines(spark, path).collect()
+    assert sorted(r.line for r in rows) == sorted([good, good, ",1,,7,,,,,", *bad])
+    assert {r.line: r.reason for r in rows if r.reason} == bad
+    assert all(set(r[2:]) == {None} for r in rows if r.reason)
+    assert sorted(tuple(r[2:]) for r in rows if not r.reason) == [
+        ("", 1, "", 7, "", "", "", "", ""),
+        ("id_1", 0, "ip1", 5, "a", "b", "c", "d", "e"),
+        ("id_1", 0, "ip1", 5, "a", "b", "c", "d", "e"),
+    ]
+
+
 def test_sql_over_views_leaves_no_view_behind(spark):
     df = spark.createDataFrame([(1,), (2,)], "x int")
     assert sql_over_views(spark, "SELECT sum(x) AS s FROM {t}", t=df).first().s == 3

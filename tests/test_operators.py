@@ -249,19 +249,14 @@ def test_encode_columns_without_broadcast_gives_the_same_codes(spark, monkeypatc
     assert broadcast == shuffled == [0, 1, 1, 2]
 
 
-def test_table_create_insert_and_drop(spark, scratch):
-    from linkprep.operators.tables import create_table, drop_table, insert_by_position
+def test_insert_by_position_casts_to_the_target(spark):
+    from linkprep.operators.tables import insert_by_position
 
-    schema = spark.createDataFrame([], "device_id string, flag int").schema
-    table = create_table(spark, "linkprep_test_table", schema, f"{scratch}/t")
-    try:
-        rows = spark.createDataFrame([("id_1", "1"), ("id_2", "0")], "a string, b string")
-        out = insert_by_position(table, rows)
-        assert out.schema == schema
-        assert rows_of(out) == [("id_1", 1), ("id_2", 0)]
-    finally:
-        drop_table(spark, "linkprep_test_table")
-    assert not spark.catalog.tableExists("linkprep_test_table")
+    target = spark.createDataFrame([], "device_id string, flag int")
+    rows = spark.createDataFrame([("id_1", "1"), ("id_2", "0")], "a string, b string")
+    out = insert_by_position(target, rows)
+    assert out.schema == target.schema
+    assert rows_of(out) == [("id_1", 1), ("id_2", 0)]
 
 
 def test_update_from_lookup_takes_the_first_donor_row(spark):
@@ -284,17 +279,15 @@ def test_null_safe_comparisons(spark):
     assert [r[0] for r in df.select(is_not_equal("flag", 1)).collect()] == [True, False, True]
 
 
-def test_casts_and_field_slices(spark):
-    from linkprep.functions.columns import cast_lenient, cast_strict, field, field_slice, last_field
+def test_field_slices(spark):
+    from linkprep.functions.columns import field, field_slice, last_field
 
     df = spark.createDataFrame([("1.5,x,,7",), ("oops,y",)], "line string").select(F.split("line", ",", -1).alias("f"))
     got = df.select(
-        cast_lenient(field("f", 0), "double").alias("a"), field("f", 3).alias("b"), last_field("f").alias("c"),
+        field("f", 3).alias("b"), last_field("f").alias("c"),
         field_slice("f", 1).alias("d"), field_slice("f", 1, -1).alias("e"),
     ).collect()
-    assert [tuple(r) for r in got] == [(1.5, "7", "7", ["x", "", "7"], ["x", ""]), (None, None, "y", ["y"], [])]
-    with pytest.raises(Exception):
-        df.select(cast_strict(field("f", 0), "double")).collect()
+    assert [tuple(r) for r in got] == [("7", "7", ["x", "", "7"], ["x", ""]), (None, "y", ["y"], [])]
 
 
 def test_literal_handle_join_pairs_unknown_owners(devices, cookies):
