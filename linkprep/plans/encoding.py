@@ -20,6 +20,7 @@ from linkprep.plans.matching import (
     TRAINING_PAIRS_SQL,
     candidate_pairs_sampled,
     matching_stages,
+    refresh_negatives,
     training_pairs,
 )
 
@@ -62,8 +63,7 @@ def cookie_dictionary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the three cookie dictionaries, then reload them and look codes up there."""
     (cookies,) = load(spark, data_dir, "cookies")
     st = stages(spark, "cookie_dictionaries", data_dir, ["cookies"])
-    st.write(encoding.fit_dictionary(encoding.stack_columns(cookies, COOKIE_FEATURES)), "dictionaries")
-    reloaded = st.read("dictionaries")
+    reloaded = st.table("dictionaries", lambda: encoding.fit_dictionary(encoding.stack_columns(cookies, COOKIE_FEATURES)))
     sizes = reloaded.groupBy("feature").agg(F.count(F.lit(1)).alias("n_codes"))
     return reloaded.join(F.broadcast(sizes), "feature").select("feature", "value", "code", "n_codes")
 
@@ -163,20 +163,28 @@ def _encode_sql(source_sql: str, columns: list[str]) -> str:
     return f"WITH dict AS ({dict_sql}), s AS ({source_sql})\nSELECT {', '.join(selects)}\nFROM s {' '.join(joins)}"
 
 
+def stage_version(fresh_seed: int | None) -> str:
+    """Ending of the names of stages built on refreshed negatives."""
+    return "" if fresh_seed is None else f"-seed{fresh_seed}"
+
+
 ENCODE_TRAINING_PAIRS_SQL = _encode_sql(
     TRAINING_PAIRS_SQL,
     ["handle", "device_id", "cookie_id", "device_type", "device_os", "computer_os_type", "browser_version", "country", "flag"],
 )
 
 
-def encode_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_training_pairs(spark: SparkSession, data_dir: str, fresh_seed: int | None = None) -> DataFrame:
     """Labelled pairs with the five categories replaced by saved dictionary codes (NULL gets the
-    dictionary size) and the ``id_`` prefix stripped; stored as model-ready rows."""
+    dictionary size) and the ``id_`` prefix stripped; stored as model-ready rows.
+
+    With ``fresh_seed`` the pairs are those whose negatives ``refresh_negatives`` drew with that seed.
+    """
     st = matching_stages(spark, data_dir)
-    labelled = training_pairs(spark, data_dir)
+    labelled = training_pairs(spark, data_dir) if fresh_seed is None else refresh_negatives(spark, data_dir, fresh_seed)
     dictionary = fit_dictionaries(spark, data_dir)
     return st.table(
-        "encoded/training",
+        "encoded/training" + stage_version(fresh_seed),
         lambda: _encode_pairs(labelled, dictionary).select(
             "handle", "device_id", "cookie_id", *DEVICE_FEATURES, *COOKIE_FEATURES, "flag"
         ),

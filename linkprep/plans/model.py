@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from linkprep.functions.columns import sample_hash
 from linkprep.operators import encoding, model
+from linkprep.operators.joins import bounded_broadcast
 from linkprep.plans.encoding import (
     ENCODED_COLUMNS,
     encode_candidate_pairs,
     encode_training_pairs,
     fit_dictionaries,
+    stage_version,
 )
 from linkprep.plans.matching import candidate_pairs_sampled, matching_stages, training_pairs
 from linkprep.sources.files import TEXT_OPTIONS
@@ -111,14 +113,20 @@ def match_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_candidate_pairs(spark, data_dir)
 
 
-def train_with_one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
+# The one-hot model minimises mean log-loss plus half of this times the squared weights. Without it,
+# a category seen with one label only would have no finite weight.
+ONE_HOT_PENALTY = 0.01
+
+
+def train_with_one_hot_features(spark: SparkSession, data_dir: str, fresh_seed: int | None = None) -> DataFrame:
     """Match model on one-hot vectors of the five categories (no category dropped, no intercept).
 
     Returns one weight per (feature, value); the code equal to the dictionary
-    size stands for NULL and has a NULL value.
+    size stands for NULL and has a NULL value. ``fresh_seed`` trains on the
+    negatives that ``refresh_negatives`` drew with that seed.
     """
     st = matching_stages(spark, data_dir)
-    rows = encode_training_pairs(spark, data_dir)
+    rows = encode_training_pairs(spark, data_dir, fresh_seed)
     dictionary = fit_dictionaries(spark, data_dir)
 
     def build() -> DataFrame:
@@ -129,7 +137,15 @@ def train_with_one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame
         vectors = VectorAssembler(inputCols=hot, outputCol="_x").transform(fitted.transform(typed)).select("_x", "_y")
         vectors.persist()
         try:
-            lr = LogisticRegression(featuresCol="_x", labelCol="_y", fitIntercept=False, regParam=0.0, maxIter=100, tol=1e-6)
+            lr = LogisticRegression(
+                featuresCol="_x",
+                labelCol="_y",
+                fitIntercept=False,
+                regParam=ONE_HOT_PENALTY,
+                standardization=False,
+                maxIter=200,
+                tol=1e-9,
+            )
             weights = lr.fit(vectors).coefficients.toArray().tolist()
         finally:
             vectors.unpersist()
@@ -138,9 +154,42 @@ def train_with_one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame
             out += [(pos + c, f, c, float(weights[pos + c])) for c in range(n)]
             pos += n
         table = spark.createDataFrame(out, "position int, feature string, code long, weight double")
-        labels = dictionary.select("feature", "code", "value")
-        return table.join(F.broadcast(labels), ["feature", "code"], "left").select(
-            "position", "feature", "code", "value", "weight"
-        )
+        labels = bounded_broadcast(dictionary.select("feature", "code", "value"), materialize=False)
+        return table.join(labels, ["feature", "code"], "left").select("position", "feature", "code", "value", "weight")
+
+    return st.table("model/one_hot" + stage_version(fresh_seed), build)
+
 
-    return st.table("model/one_hot", build)
+def one_hot_margin(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """``rows`` with ``margin``, the sum of their categories' weights; a category unseen in training adds 0."""
+    total = F.lit(0.0)
+    for f in FEATURES:
+        w = weights.where(F.col("feature") == f).select(F.col("code").alias(f), F.col("weight").alias(f"_w_{f}"))
+        rows = rows.join(bounded_broadcast(w, materialize=False), f, "left")
+        total = total + F.coalesce(f"_w_{f}", F.lit(0.0))
+    return rows.withColumn("margin", total).drop(*[f"_w_{f}" for f in FEATURES])
+
+
+def retrain_on_fresh_negatives(spark: SparkSession, data_dir: str, seed: int = 43) -> DataFrame:
+    """Does the one-hot match model hold up when its negatives are drawn anew?
+
+    Version 1 of the labelled pairs has the first negatives, version 2 those
+    drawn with ``seed``. A model is trained on each and tested on both, matches
+    (``flag`` 1) and non-matches apart: rows, mean log-loss and accuracy.
+    """
+    seeds = {1: None, 2: seed}
+    versions = [
+        encode_training_pairs(spark, data_dir, s).select(*FEATURES, "flag", F.lit(v).alias("tested_on")) for v, s in seeds.items()
+    ]
+    rows = versions[0].unionByName(versions[1])
+    # The margin towards the wrong label.
+    wrong = F.when(F.col("flag") == 1, -F.col("margin")).otherwise(F.col("margin"))
+    log_loss = F.greatest(wrong, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong)))
+    right = ((F.col("margin") > 0).cast("int") == F.col("flag")).cast("double")
+    reports = [
+        one_hot_margin(rows, train_with_one_hot_features(spark, data_dir, s))
+        .groupBy(F.lit(v).alias("trained_on"), "tested_on", "flag")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(log_loss).alias("log_loss"), F.avg(right).alias("accuracy"))
+        for v, s in seeds.items()
+    ]
+    return reports[0].unionByName(reports[1])

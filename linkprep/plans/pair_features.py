@@ -22,7 +22,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkprep.functions.columns import sample_hash
+from linkprep.functions.columns import sample_hash, strip_id_prefix
 from linkprep.operators import model
 from linkprep.operators.entities import one_per_id
 from linkprep.operators.joins import pair_join
@@ -137,10 +137,10 @@ def pair_feature_holdout_accuracy(spark: SparkSession, data_dir: str, test_one_i
     on the rest with L-BFGS; the pair-feature model has an intercept.
     """
     featured = training_pair_features(spark, data_dir)
-    held = (sample_hash("device_id", seed) % F.lit(test_one_in)) == 0
+    # Encoded rows carry IDs without the prefix, so the split leaves it out on both sides.
+    held = (sample_hash(strip_id_prefix("device_id"), seed) % F.lit(test_one_in)) == 0
     coded = encode_training_pairs(spark, data_dir)
-    # Encoded rows carry IDs without the prefix; the split hashes the stored form of each table.
-    coded_held = (sample_hash(F.concat(F.lit("id_"), F.col("device_id")), seed) % F.lit(test_one_in)) == 0
+    coded_held = (sample_hash("device_id", seed) % F.lit(test_one_in)) == 0
     acc_codes = _fit_and_score(coded.where(~coded_held), coded.where(coded_held), FEATURES, intercept=False)
     acc_pairs = _fit_and_score(featured.where(~held), featured.where(held), PAIR_FEATURES, intercept=True)
     counts = featured.agg(

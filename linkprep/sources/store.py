@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS = "_SUCCESS"
 # Version of what the jobs store; tables of another version are not reused.
-TABLES_VERSION = 2
+TABLES_VERSION = 3
 
 
 def storage_root(spark: SparkSession) -> str:

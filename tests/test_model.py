@@ -106,6 +106,28 @@ def test_one_hot_model_has_a_weight_per_category(spark, odd_dir):
         assert table.where(F.col("feature") == f).count() == n_codes
 
 
+def test_retraining_compares_both_versions(spark, odd_dir):
+    report = {(r.trained_on, r.tested_on, r.flag): r for r in jobs.retrain_on_fresh_negatives(spark, odd_dir).collect()}
+    versions = {1: enc.encode_training_pairs(spark, odd_dir).toPandas(), 2: enc.encode_training_pairs(spark, odd_dir, 43).toPandas()}
+    assert set(report) == {(a, b, f) for a in (1, 2) for b in (1, 2) for f in set(versions[b].flag)}
+    for trained_on, seed in {1: None, 2: 43}.items():
+        table = jobs.train_with_one_hot_features(spark, odd_dir, seed).collect()
+        weights = {(r.feature, r.code): r.weight for r in table}
+        for tested_on, rows in versions.items():
+            margin = sum(rows[f].map(lambda c, f=f: weights.get((f, c), 0.0)) for f in FEATURES).to_numpy()
+            if trained_on == tested_on:
+                # At the minimum the penalised loss has no slope in any weight.
+                error = 1 / (1 + np.exp(-margin)) - rows.flag.to_numpy()
+                slopes = [error[(rows[r.feature] == r.code).to_numpy()].sum() / len(rows) + jobs.ONE_HOT_PENALTY * r.weight for r in table]
+                assert np.abs(slopes).max() < 1e-4
+            for flag in set(rows.flag):
+                m = margin[(rows.flag == flag).to_numpy()]
+                r = report[trained_on, tested_on, flag]
+                assert r.n == len(m)
+                assert abs(r.log_loss - np.log1p(np.exp(-m if flag else m)).mean()) < 1e-9
+                assert abs(r.accuracy - ((m > 0) == flag).mean()) < 1e-9
+
+
 def test_pair_features_beat_or_match_the_code_model_on_held_out_pairs(spark, odd_dir):
     from linkprep.plans import pair_features
 
