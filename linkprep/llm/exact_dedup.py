@@ -21,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkprep.llm.selection import normalised, without
+from linkprep.llm.selection import normalised
 from linkprep.llm.storage import stored
+from linkprep.operators.joins import bounded_broadcast
 
 # A bucket with more entries is split ...
 BUCKET_ENTRIES = 100_000
@@ -81,5 +82,25 @@ def find_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:
-    """The documents without copies, all columns kept."""
-    return without(docs, find_copies(docs).where("not kept"))
+    """One document of each group of copies, all columns kept.
+
+    Decisions apply to a text under its ID, so a row stays when another text with
+    the same ``doc_id`` is a copy. Of a repeated row one stays.
+    """
+    same = ["doc_id", "text_sha256"]
+    marked = (
+        find_copies(docs)
+        .groupBy(*same)
+        .agg(F.bool_and("kept").alias("__kept"), F.count("*").alias("__rows"))
+        .where("not __kept or __rows > 1")
+        .withColumnsRenamed({"doc_id": "__id", "text_sha256": "__digest"})
+    )
+    marked = bounded_broadcast(marked)
+    digest = F.sha2(normalised(), 256)
+    same_text = docs["doc_id"].eqNullSafe(F.col("__id")) & (digest == F.col("__digest"))
+    single = docs.join(marked, same_text, "left_anti")
+    repeated = marked.where("__kept")
+    if repeated.isEmpty():
+        return single
+    one_each = docs.join(repeated, same_text, "left_semi").withColumn("__digest", digest).dropDuplicates(["doc_id", "__digest"])
+    return single.unionByName(one_each.drop("__digest"))
