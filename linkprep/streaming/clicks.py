@@ -23,7 +23,10 @@ from linkprep.sources.tables import SCHEMAS
 from linkprep.streaming.common import (
     disk_backed_state,
     file_stream,
+    last_batch,
+    merge_batches,
     read_batches,
+    read_merged,
     run_until_caught_up,
     stream_stages,
     write_batch_once,
@@ -88,8 +91,12 @@ def click_value_counts(spark: SparkSession, source_dir: str, pattern: str = CLIC
     clicks = file_stream(spark, source_dir, SCHEMAS["ad_clicks"], pattern, max_files_per_trigger=max_files_per_trigger)
     counts = _stacked(clicks).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
+    def newest(updates: DataFrame) -> DataFrame:
+        return updates.groupBy("column_name", "value").agg(F.max("n").alias("n"))
+
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(st, "updates", batch_id, lambda: batch)
+        merge_batches(st, "updates", batch_id, COUNT_SCHEMA, newest)
 
     with disk_backed_state(spark):
         query = (
@@ -100,8 +107,7 @@ def click_value_counts(spark: SparkSession, source_dir: str, pattern: str = CLIC
             .start()
         )
     run_until_caught_up(query)
-    updates = read_batches(st, "updates", COUNT_SCHEMA)
-    return updates.groupBy("column_name", "value").agg(F.max("n").alias("n"))
+    return newest(read_merged(st, "updates", COUNT_SCHEMA, last_batch(st, "updates")))
 
 
 def stream_click_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +156,7 @@ def encode_clicks_growing(
             batch.unpersist()
 
     def encode_rows(batch: DataFrame, batch_id: int) -> None:
-        known = read_batches(st, "dictionary", DICTIONARY_SCHEMA, upto=batch_id - 1)
+        known = read_merged(st, "dictionary", DICTIONARY_SCHEMA, batch_id - 1)
 
         def new_entries() -> DataFrame:
             firsts = (
@@ -164,7 +170,8 @@ def encode_clicks_growing(
             return added.select("feature", "value", "code", "first_click")
 
         write_batch_once(st, "dictionary", batch_id, new_entries)
-        dictionary = read_batches(st, "dictionary", DICTIONARY_SCHEMA, upto=batch_id)
+        merge_batches(st, "dictionary", batch_id, DICTIONARY_SCHEMA)
+        dictionary = read_merged(st, "dictionary", DICTIONARY_SCHEMA, batch_id)
 
         def encoded() -> DataFrame:
             coded = encoding.encode_columns(

@@ -17,13 +17,15 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linkprep.sources.store import Stages, finished_attempts, is_folder, path_exists
+from linkprep.sources.store import Stages, finished_attempts, is_folder, list_children, path_exists
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Version of the streams' state and output. It is apart from that of other tables, so that a
 # new release goes on from the checkpoint; raise it only when old state can't be continued.
 STREAMS_VERSION = 1
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# After so many batches, those that later batches read again are merged into one table.
+MERGE_EVERY = 20
 
 
 def file_stream(
@@ -84,17 +86,53 @@ def write_batch_once(stages: Stages, name: str, batch_id: int, build: Callable[[
         stages.write(build(), stage)
 
 
-def read_batches(stages: Stages, name: str, schema, upto: int | None = None) -> DataFrame:
-    """All written batches of ``name`` (those with id <= ``upto`` when given) as one DataFrame.
+def merge_batches(
+    stages: Stages, name: str, batch_id: int, schema, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """After every ``MERGE_EVERY``-th batch, store ``merge`` of all rows of ``name`` so far as one table.
+
+    Call it once the batch itself is written. The batches stay, so a merge that
+    was stopped half way loses nothing.
+    """
+    stage = f"{name}/merged-{batch_id:012d}"
+    if (batch_id + 1) % MERGE_EVERY == 0 and stages.completed(stage) is None:
+        stages.write(merge(read_merged(stages, name, schema, batch_id)), stage)
+
+
+def read_merged(stages: Stages, name: str, schema, upto: int) -> DataFrame:
+    """The rows of all batches with id <= ``upto``: the newest merged table and the batches after it.
+
+    However long the stream has run, this looks at about ``MERGE_EVERY`` folders.
+    """
+    merged, paths = (upto + 1) // MERGE_EVERY * MERGE_EVERY - 1, []
+    while merged >= 0 and not paths:
+        path = stages.completed(f"{name}/merged-{merged:012d}")
+        if path:
+            paths.append(path)
+        else:
+            merged -= MERGE_EVERY
+    later = (stages.completed(f"{name}/batch-{batch:012d}") for batch in range(merged + 1, upto + 1))
+    paths += [path for path in later if path]
+    if not paths:
+        return stages.spark.createDataFrame([], schema)
+    return stages.spark.read.schema(schema).parquet(*paths)
+
+
+def last_batch(stages: Stages, name: str) -> int:
+    """The highest id of the written batches of ``name``, or -1."""
+    batches = (child for child in list_children(stages.spark, stages.folder(name)) if child.startswith("batch-"))
+    return max((int(batch.removeprefix("batch-")) for batch in batches), default=-1)
+
+
+def read_batches(stages: Stages, name: str, schema) -> DataFrame:
+    """All written batches of ``name`` as one DataFrame.
 
     One glob over the finished attempts finds them, however many batches the
     stream has written.
     """
     paths = {}
     for attempt in finished_attempts(stages.spark, f"{stages.folder(name)}/batch-*"):
-        batch = attempt.rstrip("/").split("/")[-2]
-        if upto is None or int(batch[len("batch-"):]) <= upto:
-            paths.setdefault(batch, attempt)
+        paths.setdefault(attempt.rstrip("/").split("/")[-2], attempt)
     if not paths:
         return stages.spark.createDataFrame([], schema)
     return stages.spark.read.schema(schema).parquet(*[paths[b] for b in sorted(paths)])

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from table_checks import duck
 from linkprep.sources.tables import SCHEMAS
 from linkprep.streaming import clicks as sc
+from linkprep.streaming import common
 from linkprep.streaming import id_ips as si
 
 UTC = datetime.timezone.utc
@@ -58,7 +59,9 @@ def table_dir(spark, scratch, name, rows, schema):
     return d
 
 
-def test_click_streams_resume_without_loss_or_repeats(spark, scratch):
+@pytest.mark.parametrize("merge_every", [2, 20])
+def test_click_streams_resume_without_loss_or_repeats(spark, scratch, monkeypatch, merge_every):
+    monkeypatch.setattr(common, "MERGE_EVERY", merge_every)
     source = os.path.join(scratch, "source")
     os.makedirs(source)
     schema = SCHEMAS["ad_clicks"]
@@ -89,6 +92,11 @@ def test_click_streams_resume_without_loss_or_repeats(spark, scratch):
         assert tuple(got_codes[k]) == r
     want_counts = sorted(con.execute(sc.STREAM_CLICK_VALUE_COUNTS_SQL).fetchall())
     assert sorted(map(tuple, counts.collect())) == want_counts
+    # Small batches are merged, and what they held is read from the merged table.
+    st = common.stream_stages(spark, "stream_encode_clicks", source, "clicks-*.parquet")
+    assert (st.completed("dictionary/merged-000000000003") is not None) == (merge_every == 2)
+    folders = {os.path.dirname(f) for f in common.read_merged(st, "dictionary", sc.DICTIONARY_SCHEMA, 3).inputFiles()}
+    assert len(folders) <= (1 if merge_every == 2 else 4)
 
 
 def test_stream_result_does_not_depend_on_batch_size(spark, scratch):
