@@ -4,7 +4,7 @@ A dictionary is a table ``(feature, value, code)``. Codes are dense per feature
 and come from ``ordered_index``, so a vocabulary larger than one machine is
 numbered without a single-task window or a driver-side label list. Encoding
 joins each column to its feature's slice of the dictionary, broadcast when the
-slice is small enough and shuffled otherwise.
+slice is small enough; of a larger one only the codes of frequent values are.
 
 Three code orders are used: value order (``fit_dictionary``), most frequent
 first (``frequency_index``) and first appearance (``extend_dictionary`` with
@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkprep.functions.columns import blank_if_null
-from linkprep.operators.joins import BROADCAST_BYTES
+from linkprep.operators.joins import BROADCAST_BYTES, bounded_broadcast
 from linkprep.operators.ordering import ordered_index
 
+# Values whose codes are broadcast when their dictionary is too large for it.
+FREQUENT_VALUES = 10_000
+
 
 def stack_columns(df: DataFrame, columns: Sequence[str], null_as_blank: bool = False) -> DataFrame:
     """One ``(feature, value)`` row per row and listed column, from a single scan."""
@@ -90,6 +93,23 @@ def lookup_codes(dictionary: DataFrame, feature: str, values: Sequence[str] | No
     return slice_.select("value", "code")
 
 
+def _join_large(df: DataFrame, codes: DataFrame, source: Column, value: str, code: str) -> DataFrame:
+    """Left join of ``df`` to ``codes`` (columns ``value`` and ``code``) where both are large.
+
+    A value that fills a large part of the rows would land in one task, so the
+    most frequent values get their codes from a broadcast. Their rows, and those
+    with NULL, take part in the shuffle under a hash of the row, which spreads them.
+    """
+    top = df.groupBy(source.alias("_top")).count().orderBy(F.desc("count"), "_top").limit(FREQUENT_VALUES)
+    top_codes = bounded_broadcast(top.join(codes, F.col("_top") == F.col(value)).select("_top", F.col(code).alias("_top_code")))
+    spread = F.xxhash64(*[F.col(c) for c in df.columns]).cast("string")
+    settled = F.col("_top_code").isNotNull() | source.isNull()
+    keyed = df.join(top_codes, source == F.col("_top"), "left").withColumn("_key", F.when(settled, spread).otherwise(source))
+    joined = keyed.join(codes, F.col("_key") == F.col(value), "left")
+    found = F.coalesce("_top_code", F.when(source.isNotNull(), F.col(code)))
+    return joined.withColumn(code, found).drop("_top", "_top_code", "_key")
+
+
 def encode_columns(
     df: DataFrame,
     dictionary: DataFrame,
@@ -104,7 +124,7 @@ def encode_columns(
 
     A feature's dictionary slice is broadcast when its estimated size is
     within ``BROADCAST_BYTES``; larger slices (long user agents, referrers)
-    are joined with a shuffle.
+    are joined with a shuffle that frequent values do not skew.
 
     ``null_code='size'`` gives NULL the code ``k`` (the feature's dictionary
     size); with ``null_as_blank`` NULL is looked up as ''. A non-NULL value
@@ -119,10 +139,11 @@ def encode_columns(
         slice_ = dictionary.where(F.col("feature") == F.lit(feature)).select(
             F.col("value").alias(f"_v_{column}"), F.col(code_col).alias(f"_c_{column}")
         )
-        if size <= BROADCAST_BYTES:
-            slice_ = F.broadcast(slice_)
         src = blank_if_null(column) if null_as_blank else F.col(column)
-        out = out.join(slice_, src == F.col(f"_v_{column}"), "left")
+        if size <= BROADCAST_BYTES:
+            out = out.join(F.broadcast(slice_), src == F.col(f"_v_{column}"), "left")
+        else:
+            out = _join_large(out, slice_, src, f"_v_{column}", f"_c_{column}")
         code = F.col(f"_c_{column}")
         unseen = {
             "error": F.raise_error(F.concat(F.lit(f"value not in dictionary {feature}: "), F.col(column))),

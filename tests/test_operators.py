@@ -249,6 +249,19 @@ def test_encode_columns_without_broadcast_gives_the_same_codes(spark, monkeypatc
     assert broadcast == shuffled == [0, 1, 1, 2]
 
 
+def test_large_dictionary_with_a_dominant_value(spark, monkeypatch):
+    rows = [(i, "top") for i in range(300)] + [(300, "rare"), (301, None), (302, "other")]
+    df = spark.createDataFrame(rows, "id int, f string")
+    d = spark.createDataFrame([("f", v, i) for i, v in enumerate(["other", "rare", "top"])], "feature string, value string, code long")
+    monkeypatch.setattr(encoding, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(encoding, "FREQUENT_VALUES", 1)
+    for null_as_blank, on_unseen, null in [(False, "error", 3), (True, "null", None)]:
+        got = encoding.encode_columns(df, d, {"f": "f"}, null_as_blank=null_as_blank, on_unseen=on_unseen)
+        assert got.columns == ["id", "f"]
+        want = {i: {"top": 2, "rare": 1, "other": 0, None: null}[v] for i, v in rows}
+        assert got.count() == len(rows) and {r.id: r.f for r in got.collect()} == want
+
+
 def test_insert_by_position_casts_to_the_target(spark):
     from linkprep.operators.tables import insert_by_position
 
