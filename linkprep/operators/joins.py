@@ -53,6 +53,7 @@ def salt_hot_keys(
     right_split: Sequence[str],
     max_pairs_per_task: int = MAX_PAIRS_PER_TASK,
     hot_key_rows: int = 100_000,
+    counted: tuple[DataFrame, DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with a ``_salt`` column, and the columns to join them on.
 
@@ -63,10 +64,15 @@ def salt_hot_keys(
     ``left_split`` and ``right_split`` are columns that tell rows of one key
     apart (entity IDs); their hash decides which salted slice a row of a split
     side joins, so a retried task puts every row in the same slice again.
+
+    ``counted`` names cheaper tables to count the keys in, with at least as many
+    rows per key as the two sides: the tables before copies were dropped, say.
+    Too high a count only means more slices.
     """
     on = list(on)
-    nl = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_nl"))
-    nr = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_nr"))
+    left_rows, right_rows = counted or (left, right)
+    nl = left_rows.groupBy(*on).agg(F.count(F.lit(1)).alias("_nl"))
+    nr = right_rows.groupBy(*on).agg(F.count(F.lit(1)).alias("_nr"))
     pairs = F.col("_nl") * F.col("_nr")
     hot = (
         nl.join(nr, on)
@@ -100,8 +106,9 @@ def pair_join(
     right_split: Sequence[str],
     max_pairs_per_task: int = MAX_PAIRS_PER_TASK,
     hot_key_rows: int = 100_000,
+    counted: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``on`` that spreads hot keys over several tasks (see ``salt_hot_keys``)."""
-    l, r, keys = salt_hot_keys(left, right, on, left_split, right_split, max_pairs_per_task, hot_key_rows)
+    l, r, keys = salt_hot_keys(left, right, on, left_split, right_split, max_pairs_per_task, hot_key_rows, counted)
     joined = l.join(r, keys)
     return joined.drop("_salt") if "_salt" in keys else joined

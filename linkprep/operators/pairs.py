@@ -48,7 +48,9 @@ def positive_pairs(devices: DataFrame, cookies: DataFrame, max_pairs_per_task: i
     """
     d = known_devices(devices)
     c = known_cookies(cookies)
-    return pair_join(d, c, ["handle"], ["device_id"], ["cookie_id"], max_pairs_per_task).select(*POSITIVE_COLUMNS)
+    counted = known_owner(devices), known_owner(cookies)
+    joined = pair_join(d, c, ["handle"], ["device_id"], ["cookie_id"], max_pairs_per_task, counted=counted)
+    return joined.select(*POSITIVE_COLUMNS)
 
 
 def positive_pairs_same_country(
@@ -57,9 +59,9 @@ def positive_pairs_same_country(
     """Matching pairs whose device and cookie report the same (non-NULL, exact) country."""
     d = known_devices(devices, ["handle", "device_id", "country"])
     c = known_cookies(cookies, ["handle", "cookie_id", "country"])
-    return pair_join(d, c, ["handle", "country"], ["device_id"], ["cookie_id"], max_pairs_per_task).select(
-        "handle", "device_id", "cookie_id"
-    )
+    counted = known_owner(devices), known_owner(cookies)
+    joined = pair_join(d, c, ["handle", "country"], ["device_id"], ["cookie_id"], max_pairs_per_task, counted=counted)
+    return joined.select("handle", "device_id", "cookie_id")
 
 
 def wide_pairs(
@@ -84,9 +86,9 @@ def wide_pairs(
         F.col("country").alias("cookie_country"),
         *[F.col(a).alias(f"{a}_ck") for a in ANONYMOUS],
     )
-    joined = pair_join(
-        d, c.withColumn("handle", F.col("cookie_handle")), ["handle"], ["device_id"], ["cookie_id"], max_pairs_per_task
-    )
+    right = c.withColumn("handle", F.col("cookie_handle"))
+    counted = keep(devices), keep(cookies)
+    joined = pair_join(d, right, ["handle"], ["device_id"], ["cookie_id"], max_pairs_per_task, counted=counted)
     return joined.select(*d.columns, *c.columns)
 
 

@@ -61,15 +61,15 @@ WHERE o.device_or_cookie_indicator = 0
 def device_ip_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device IP observation with its device's attributes (NULL when the device is unlisted);
     stored as the device-IP join table."""
-    id_ips, devices = load(spark, data_dir, "id_ips", "devices")
+    return observation_stages(spark, data_dir).table("device_ip_join", lambda: _device_ip_join(spark, data_dir))
 
-    def build() -> DataFrame:
-        obs = id_ips.where(F.col(IND) == 0).drop(IND)
-        dev = one_per_id(devices, "device_id").withColumnRenamed("device_id", "_device_id")
-        joined = obs.join(dev, obs[ID] == dev["_device_id"], "left")
-        return joined.withColumn("device_id", F.col(ID)).select(*DEVICE_COLUMNS_OUT)
 
-    return observation_stages(spark, data_dir).table("device_ip_join", build)
+def _device_ip_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    id_ips, devices = load(spark, data_dir, "id_ips", "devices")
+    obs = id_ips.where(F.col(IND) == 0).drop(IND)
+    dev = one_per_id(devices, "device_id").withColumnRenamed("device_id", "_device_id")
+    joined = obs.join(dev, obs[ID] == dev["_device_id"], "left")
+    return joined.withColumn("device_id", F.col(ID)).select(*DEVICE_COLUMNS_OUT)
 
 
 COOKIE_COLUMNS = ["handle", "cookie_id", "computer_os_type", "browser_version", "country", *ANONYMOUS]
@@ -84,15 +84,13 @@ WHERE o.device_or_cookie_indicator = 1
 
 def cookie_ip_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cookie IP observations of listed cookies with the cookie's attributes; stored."""
-    id_ips, cookies = load(spark, data_dir, "id_ips", "cookies")
+    return observation_stages(spark, data_dir).table("cookie_ip_join", lambda: _cookie_ip_join(spark, data_dir))
 
-    def build() -> DataFrame:
-        obs = id_ips.where(F.col(IND) == 1).select(F.col(ID).alias("cookie_id"), "ip", "ip_freq_count", *IP_ANONYMOUS)
-        return one_per_id(cookies, "cookie_id").join(obs, "cookie_id").select(
-            *COOKIE_COLUMNS, "ip", "ip_freq_count", *IP_ANONYMOUS
-        )
 
-    return observation_stages(spark, data_dir).table("cookie_ip_join", build)
+def _cookie_ip_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    id_ips, cookies = load(spark, data_dir, "id_ips", "cookies")
+    obs = id_ips.where(F.col(IND) == 1).select(F.col(ID).alias("cookie_id"), "ip", "ip_freq_count", *IP_ANONYMOUS)
+    return one_per_id(cookies, "cookie_id").join(obs, "cookie_id").select(*COOKIE_COLUMNS, "ip", "ip_freq_count", *IP_ANONYMOUS)
 
 
 ENTITY_COLUMNS = [
@@ -126,37 +124,44 @@ def entity_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cookie and device observations stacked with a kind indicator and shared columns; stored."""
 
     def build() -> DataFrame:
-        ck = cookie_ip_observations(spark, data_dir).select(
-            "handle",
-            F.col("cookie_id").alias("cookie_or_device_id"),
-            F.lit(1).alias("cookie_device_indicator"),
-            F.lit(None).cast("string").alias("device_type"),
-            F.col("computer_os_type").alias("device_computer_os_type"),
-            "browser_version",
-            F.col("country").alias("device_cookie_country"),
-            "ip",
-            "ip_freq_count",
-            *ANONYMOUS,
-            *IP_ANONYMOUS,
-        )
-        dv = device_ip_observations(spark, data_dir).select(
-            "handle",
-            F.col("device_id").alias("cookie_or_device_id"),
-            F.lit(0).alias("cookie_device_indicator"),
-            "device_type",
-            F.col("device_os").alias("device_computer_os_type"),
-            F.lit(None).cast("string").alias("browser_version"),
-            F.col("country").alias("device_cookie_country"),
-            "ip",
-            "ip_freq_count",
-            *ANONYMOUS,
-            *IP_ANONYMOUS,
-        )
-        return ck.unionByName(dv)
+        cookie_rows = _cookie_entities(cookie_ip_observations(spark, data_dir))
+        return cookie_rows.unionByName(_device_entities(device_ip_observations(spark, data_dir)))
 
     return observation_stages(spark, data_dir).table("cookie_device_ip", build)
 
 
+def _cookie_entities(observations: DataFrame) -> DataFrame:
+    return observations.select(
+        "handle",
+        F.col("cookie_id").alias("cookie_or_device_id"),
+        F.lit(1).alias("cookie_device_indicator"),
+        F.lit(None).cast("string").alias("device_type"),
+        F.col("computer_os_type").alias("device_computer_os_type"),
+        "browser_version",
+        F.col("country").alias("device_cookie_country"),
+        "ip",
+        "ip_freq_count",
+        *ANONYMOUS,
+        *IP_ANONYMOUS,
+    )
+
+
+def _device_entities(observations: DataFrame) -> DataFrame:
+    return observations.select(
+        "handle",
+        F.col("device_id").alias("cookie_or_device_id"),
+        F.lit(0).alias("cookie_device_indicator"),
+        "device_type",
+        F.col("device_os").alias("device_computer_os_type"),
+        F.lit(None).cast("string").alias("browser_version"),
+        F.col("country").alias("device_cookie_country"),
+        "ip",
+        "ip_freq_count",
+        *ANONYMOUS,
+        *IP_ANONYMOUS,
+    )
+
+
 PREVIEW_ENTITY_OBSERVATIONS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY {", ".join(c + " ASC NULLS FIRST" for c in ENTITY_COLUMNS)}) - 1 AS INTEGER)
        AS position, *
@@ -166,9 +171,19 @@ FROM (SELECT * FROM ({ENTITY_OBSERVATIONS_SQL})
 
 
 def preview_entity_observations(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
-    """The first ``n`` stacked observations in ascending order of all columns, numbered from 0."""
+    """The first ``n`` stacked observations in ascending order of all columns, numbered from 0.
+
+    When the stacked table is not stored yet, the first ``n`` of each kind are
+    enough, so a preview never writes the whole table.
+    """
     order = [F.col(c).asc_nulls_first() for c in ENTITY_COLUMNS]
-    first = entity_observations(spark, data_dir).orderBy(*order).limit(n)
+    if observation_stages(spark, data_dir).completed("cookie_device_ip"):
+        rows = entity_observations(spark, data_dir)
+    else:
+        kinds = _cookie_entities(_cookie_ip_join(spark, data_dir)), _device_entities(_device_ip_join(spark, data_dir))
+        cookie_rows, device_rows = (kind.orderBy(*order).limit(n) for kind in kinds)
+        rows = cookie_rows.unionByName(device_rows)
+    first = rows.orderBy(*order).limit(n)
     # At most ``n`` rows remain, so numbering them in one partition is cheap.
     numbered = first.withColumn("position", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int"))
     return numbered.select("position", *ENTITY_COLUMNS)
