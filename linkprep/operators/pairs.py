@@ -109,7 +109,7 @@ def negative_pairs(devices: DataFrame, cookies: DataFrame, limit: int = 2_000_00
     order, numbered again with ``ordered_index``. No global sort of pairs.
     """
     d = known_devices(devices)
-    c = _cookie_partner_side(cookies)
+    c = _cookie_partner_side(cookies).checkpoint()  # read by the counts and by every join below
     n_cookies = c.count()
     per_handle = c.groupBy("cookie_handle").agg(F.count(F.lit(1)).alias("_same"))
     partners = (
