@@ -92,6 +92,7 @@ def anchor_table(docs: DataFrame, length: int) -> np.ndarray:
     """Two bits for each table entry: does an anchor on it occur again, and does it with different surroundings?
 
     Anchors are compared by 40 bits of their key or more, so an entry is only set by real repeats.
+    Surroundings are compared by 16 bits; ``told_apart`` finds the different ones that agree in them.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     part_bits = min(max((size // PART_BYTES).bit_length(), MIN_PART_BITS), MAX_PART_BITS)
@@ -226,9 +227,38 @@ def _holders(table: pa.Table, length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(around[leads]).filter(needed), lists.filter(needed)], ["around", "holders"])
 
 
-def first_holders(found: DataFrame, length: int, most: int) -> DataFrame:
+def told_apart(found: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """The rows of ``found`` that speak for a surrounding, with ``covered`` bytes wherever their anchor has several.
+
+    An anchor whose different surroundings agree in the 16 bits that the table of
+    anchors compares has role 1. Its bytes are read from the texts here.
+    """
+    alike = found.where("role = 1")
+    several = alike.groupBy("key").agg(F.min("around").alias("low"), F.max("around").alias("high")).where("low < high").select("key")
+    places = (
+        alike.join(bounded_broadcast(several), "key")
+        .groupBy("around")
+        .agg(F.min(F.struct("doc_id", "begin", "windows")).alias("place"))
+        .select("around", "place.*")
+    )
+    covered = F.substring(F.col("text").cast("binary"), F.col("begin") + 1, F.col("windows") + F.lit(length - 1))
+
+    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Leaves out what another text with the same ``doc_id`` has at that place."""
+        for batch in pieces(batches, "covered"):
+            text = Text(batch["covered"], separators=b"")
+            same = text.hashes(text.rows[:-1], text.rows[1:]).view(np.int64) == batch["around"].to_numpy()
+            yield batch.filter(pa.array(same))
+
+    read = docs.join(bounded_broadcast(places), "doc_id").select("around", covered.alias("covered"))
+    read = read.mapInArrow(verified, "around long, covered binary").groupBy("around").agg(F.first("covered").alias("read"))
+    rows = found.where("role > 0").join(bounded_broadcast(read), "around", "left")
+    return rows.select("key", "around", "doc_id", "copies", F.coalesce("read", "covered").alias("covered"))
+
+
+def first_holders(found: DataFrame, docs: DataFrame, length: int, most: int) -> DataFrame:
     """For each surrounding the smallest document that has each of its windows: ``around`` and ``holders``."""
-    rows = found.where("role > 0").select("key", "around", "doc_id", "copies", "covered")
+    rows = told_apart(found, docs, length)
     # Only anchors with different surroundings can have many rows: of equal ones each slice sends one.
     crowded = bounded_broadcast(found.where("role = 2").groupBy("key").count().where(F.col("count") > most).select("key"))
 
@@ -273,7 +303,7 @@ def first_holders(found: DataFrame, length: int, most: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = LENGTH, max_surroundings: int = MAX_SURROUNDINGS) -> DataFrame:
     """The bytes to remove from each document, as ``doc_id`` and ``spans`` of first byte and end."""
     found = stored(surroundings(docs, length), "surroundings")
-    holders = first_holders(found, length, max_surroundings)
+    holders = first_holders(found, docs, length, max_surroundings)
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,6 +15,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,27 @@ def test_repeated_text_is_removed_exactly(docs, rows, nothing, most):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+def test_surroundings_that_agree_in_16_bits_are_told_apart(spark):
+    # Made-up texts that share one passage of exactly 50 bytes, each between letters of its own.
+    rng = random.Random(7)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    passage = letters(50)
+    texts = [letters(60) + passage + letters(60) for _ in range(2000)]
+    anchors = repeated_text.Anchors(pa.array(texts), 50)
+    holds = (anchors.first <= anchors.row * 170 + 60) & (anchors.last >= anchors.row * 170 + 60)
+    alike = defaultdict(dict)
+    for row, around in zip(anchors.row[holds].tolist(), anchors.around[holds].tolist()):
+        alike[around & 0xFFFF][around] = row
+    pairs = [list(found.values())[:2] for found in alike.values() if len(found) > 1]
+    assert pairs
+    a, b = pairs[0]
+    rows = [(1, texts[a]), (2, texts[b]), (2, letters(200))]  # an ID may have two texts
+    got = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    want = removal(rows[:1] + rows[1:2])
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in got if r.n_bytes == 170) == [(i, *want[i][1:3]) for i in (1, 2)]
+    assert want[2][2] >= 50
+
+
 def test_exact_copies(docs, rows, nothing):
     groups = defaultdict(list)
     for doc_id, text in rows:
