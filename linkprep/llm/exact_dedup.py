@@ -4,9 +4,10 @@ Texts count as equal when they are identical after lower-casing A-Z. Each
 distinct text is one index entry, found by a 64-bit key. The directory starts
 with one bucket and doubles until no bucket holds more than ``BUCKET_ENTRIES``
 entries: only overfull buckets are split, by the next bit of the key. Each bucket
-is written by the one task that owns its key range. Entries with the same key and
-different texts are chained: a lookup compares length and SHA-256 of the bytes,
-never the key alone.
+is written by the one task that owns its key range. Every text goes through the
+directory to its bucket, is counted there and looked up there. Entries with the
+same key and different texts are chained: a lookup compares length and SHA-256 of
+the bytes, never the key alone.
 
 Copies are counted before they are shuffled, so a text that makes up a third of
 all rows is one entry for each task that reads it.
@@ -50,20 +51,31 @@ def directory(entries_per_prefix: dict[int, int], capacity: int = BUCKET_ENTRIES
     return found
 
 
-def build_index(fingerprints: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """The stored index: one entry per distinct text with the document that stays and the number of copies."""
-    entries = fingerprints.groupBy("key", "n_bytes", "text_sha256").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
+def routed(fingerprints: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+    """The fingerprints with the ``bucket`` to which the directory sends their key."""
     prefix = F.shiftrightunsigned("key", 64 - MAX_DEPTH).cast("int")
     # At most 2**MAX_DEPTH counts.
     counts = {r.prefix: r["count"] for r in fingerprints.groupBy(prefix.alias("prefix")).agg(F.approx_count_distinct("key").alias("count")).collect()}
     buckets = directory(counts, capacity)
     spark = fingerprints.sparkSession
     lookup = spark.createDataFrame([(p, b) for p, b in buckets.items()], "prefix int, bucket int")
-    placed = entries.withColumn("prefix", prefix).join(F.broadcast(lookup), "prefix").drop("prefix")
-    owners = max(len(set(buckets.values())), 1)
-    return stored(placed.repartition(owners, "bucket").sortWithinPartitions("bucket", "key"), "exact-index")
+    return fingerprints.withColumn("prefix", prefix).join(F.broadcast(lookup), "prefix").drop("prefix")
+
+
+def build_index(fingerprints: DataFrame) -> DataFrame:
+    """The stored index over routed fingerprints: one entry per distinct text of a bucket.
+
+    An entry holds the document that stays and the number of copies.
+    """
+    entries = fingerprints.groupBy("bucket", "key", "n_bytes", "text_sha256").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    )
+    return stored(entries.repartition("bucket").sortWithinPartitions("bucket", "key"), "exact-index")
+
+
+def look_up(fingerprints: DataFrame, index: DataFrame) -> DataFrame:
+    """Each routed fingerprint with its entry, found in its bucket by key and then along the chain."""
+    return fingerprints.join(index, ["bucket", "key", "n_bytes", "text_sha256"])
 
 
 def find_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
@@ -75,8 +87,8 @@ def find_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
         ),
         "exact-fingerprints",
     )
-    index = build_index(fingerprints, capacity).drop("bucket")
-    return fingerprints.join(index, ["key", "n_bytes", "text_sha256"]).select(
+    fingerprints = routed(fingerprints, capacity)
+    return look_up(fingerprints, build_index(fingerprints)).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 

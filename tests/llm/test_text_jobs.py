@@ -250,6 +250,19 @@ def test_url_rules_and_held_out_accuracy(spark):
     assert url_filter.judge(pages.where("false"), rules).count() == 0
 
 
+def test_exact_copies_are_found_through_their_bucket(spark):
+    # Made-up fingerprints: 32 keys, each shared by two different texts with two copies.
+    rows = [(4 * k + 2 * t + c, (k << 58) - (1 << 63) + k, 10, f"text {t}") for k in range(32) for t in (0, 1) for c in (0, 1)]
+    fingerprints = spark.createDataFrame(rows, "doc_id long, key long, n_bytes int, text_sha256 string")
+    placed = exact_dedup.routed(fingerprints, capacity=4)
+    keys = [r.n for r in placed.groupBy("bucket").agg(F.countDistinct("key").alias("n")).collect()]
+    assert sum(keys) == 32 and max(keys) <= 4
+    index = exact_dedup.build_index(placed)
+    found = exact_dedup.look_up(placed, index).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in found) == [(i, i | 1, 2) for i in range(128)]
+    assert exact_dedup.look_up(placed, index.withColumn("bucket", F.col("bucket") + 1)).isEmpty()
+
+
 def test_mixing_weights_and_blocks(spark, docs, nothing):
     sizes = {"large": 3000, "small": 400, None: 200}
     rows = [(i, "w " * 10, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
