@@ -3,7 +3,9 @@
 Sequences are padded to the upper bound of their length bucket. Dynamic
 programming over the histogram of all lengths chooses the bucket bounds with the
 least padding in total, and batches of a fixed token budget are filled within each
-bucket, in random order. Only the last batch of a bucket can be part empty.
+bucket, in random order. Only the last batch of a bucket can be part empty. Each
+appearance of a repeated document has a random place of its own, so that its
+appearances spread over the batches.
 
 A document's length is its words and one end mark. Documents longer than
 ``MAX_LENGTH`` are cut into consecutive pieces, so no token is lost.
@@ -68,9 +70,11 @@ def pack(
     words = docs.select(F.col("doc_id").cast("long"), (word_count() + 1).alias("n_tokens"))
     last_piece = F.floor((F.col("n_tokens") - 1) / max_length).cast("int")
     first = F.col("piece") * F.lit(max_length).cast("long")
+    # The random numbers are stored with the sequences, so that a repeated task finds the same order.
     sequences = stored(
         words.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece))).select(
-            "doc_id", "piece", first.alias("first_token"), F.least(F.col("n_tokens") - first, F.lit(max_length)).cast("int").alias("length")
+            "doc_id", "piece", first.alias("first_token"),
+            F.least(F.col("n_tokens") - first, F.lit(max_length)).cast("int").alias("length"), F.rand(seed=0).alias("shuffled"),
         ),
         "sequences",
     )
@@ -80,11 +84,7 @@ def pack(
     lengths, counts = np.array(histogram).T
     bounds = bucket_bounds(lengths, counts, buckets)
     bucket = F.coalesce(*(F.when(F.col("length") <= b, F.lit(b)) for b in bounds))
-    numbered = ordered_index(
-        sequences.withColumn("bucket", bucket).withColumn("shuffled", F.xxhash64("doc_id", "piece")),
-        ["shuffled", "doc_id", "piece"],
-        ["bucket"],
-    )
+    numbered = ordered_index(sequences.withColumn("bucket", bucket), ["shuffled", "doc_id", "piece"], ["bucket"])
     per_batch = F.greatest(F.floor(F.lit(batch_tokens) / F.col("bucket")), F.lit(1))
     return numbered.select(
         "doc_id", "piece", "first_token", "length", "bucket",

@@ -295,3 +295,10 @@ def test_packing_is_whole_and_optimal(docs, rows, nothing):
     best = min(padding([*some, values[-1]]) for some in itertools.combinations(values[:-1].tolist(), min(2, len(values) - 1)))
     assert padding(packing.bucket_bounds(values, np.array([histogram[v] for v in values]), 3)) == best
     assert packing.pack(nothing).count() == 0
+
+
+def test_appearances_of_a_document_spread_over_batches(spark):
+    docs = spark.createDataFrame([(i // 2, "w " * 9) for i in range(800)], "doc_id long, text string")
+    packed = packing.pack(docs, batch_tokens=200).collect()
+    together = Counter((r.doc_id, r.batch) for r in packed)
+    assert len(packed) == 800 and sum(n > 1 for n in together.values()) < 50  # about 10 by chance
