@@ -1,16 +1,15 @@
-"""Removal of passages that an earlier document already holds, by a depth-limited radix sort of suffixes.
-
-A suffix matters only through its first ``LENGTH`` bytes, its window. The windows
-are sorted by most significant digit first, and groups with a single member drop
-out:
-
-1. The first digit is the ``GRAM``-byte string with the lowest hash in the window,
-   its anchor. Equal windows have equal anchors at equal places, and neighbouring
-   windows share theirs, so one anchor stands for about 18 suffixes. A table of
-   fixed size tells which anchors occur more than once.
-2. The suffixes around those anchors are sorted through to ``LENGTH`` bytes. Equal
-   groups are exactly the repeated windows, and the smallest document of each
-   group keeps its copy.
+"""Removal of passages that an earlier document already holds, by anchors and hashes of windows.
+
+A window is ``LENGTH`` bytes from any place of a text. Repeated windows are found in
+two steps:
+
+1. Windows are grouped by their anchor, the ``GRAM``-byte string with the lowest
+   hash in the window. Equal windows have equal anchors at equal places, and
+   neighbouring windows share theirs, so one anchor stands for about 18 windows. A
+   table of fixed size tells which anchors occur more than once.
+2. The windows around those anchors are sorted by a 64-bit hash of all their bytes.
+   Equal hashes are the repeated windows, and the smallest document of each group
+   keeps its copy.
 
 Documents whose whole text an earlier document has are found first and take no
 part. In step 2 each slice of text sends equal surroundings of an anchor once, so a
