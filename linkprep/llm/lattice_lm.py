@@ -162,6 +162,8 @@ class PieceModel:
 
 def vocabulary_path(path: str | None = None) -> str:
     """``path``, or the piece vocabulary in the folder that TOKENIZER_DIR names."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("pass the path of a sentencepiece vocabulary or set TOKENIZER_DIR to its folder")
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkprep.llm import chat, exact_dedup, lattice_lm, licenses, mixing, near_dedup, packing, quality, repeated_text, url_filter
+from linkprep.llm import chat, exact_dedup, lattice_lm, licenses, mixing, near_dedup, packing, quality, repeated_text, subwords, url_filter
 from linkprep.sources.tables import read_table
 
 # Site rules of the crawl: host and start of the path, subdomains included.
@@ -68,6 +68,17 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document into subword ids, decode them again, and describe both."""
+    encoded = subwords.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return subwords.decode(encoded).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and describe each by what is read back from the formatted text."""
 
