@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkprep.llm import chat, exact_dedup, lattice_lm, licenses, mixing, near_dedup, packing, quality, repeated_text, subwords, url_filter
+from linkprep.llm import chat, exact_dedup, lattice_lm, licenses, mixing, near_dedup, packing, quality, repeated_text, subwords, turn_repair, url_filter
+from linkprep.llm.storage import stored
 from linkprep.sources.tables import read_table
 
 # Site rules of the crawl: host and start of the path, subdomains included.
@@ -99,3 +100,47 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     return chat.format_chats(turns).mapInArrow(digested, schema)
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair the turns and describe what was wrong and done in each of the ``conversations`` (``conv_id``).
+
+    The edits of a conversation and the hash of its text follow its turns in order, so one task
+    reads them one after the other, however long it is; it holds one turn at a time.
+    """
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, edits, text, started = (), [], hashlib.sha256(), False
+
+        def finished() -> Iterator[pa.RecordBatch]:
+            if last:
+                columns = [[last[0]], ["".join(edits)], [text.hexdigest()]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+        for batch in batches:
+            for conv_id, edit, role, said in zip(*(batch[c] for c in ("conv_id", "edit", "role", "text"))):
+                if (conv_id.as_py(),) != last:
+                    yield from finished()
+                    last, edits, text, started = (conv_id.as_py(),), [], hashlib.sha256(), False
+                edits.append(edit.as_py())
+                if edits[-1] != "D":
+                    text.update(f"{chr(10) * started}{role}:{said}".encode())
+                    started = True
+        yield from finished()
+
+    names, types = ["conv_id", "audit", "repaired_sha256"], [pa.int64(), pa.string(), pa.string()]
+    repaired = stored(turn_repair.repair(turns.withColumn("conv_id", F.col("conv_id").cast("long"))), "repaired-turns")
+    in_order = repaired.repartition("conv_id").sortWithinPartitions("conv_id", "place", "step")
+    digests = in_order.mapInArrow(digested, "conv_id long, audit string, repaired_sha256 string")
+    faults = [F.count_if(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")]
+    counts = repaired.groupBy("conv_id").agg(*faults, F.count_if("illegal").alias("illegal"), F.sum("cost").alias("cost"))
+    numbers = turns.groupBy("conv_id", "turn").agg(F.lit(1)).groupBy("conv_id")
+    gaps = numbers.agg((F.max("turn") - F.min("turn") + 1 - F.count("turn")).cast("long").alias("gaps"))
+
+    described = conversations.select("conv_id").distinct()
+    for part in (gaps, counts, digests):
+        part = part.withColumnRenamed("conv_id", "_conv_id")
+        described = described.join(part, F.col("conv_id").eqNullSafe(F.col("_conv_id")), "left").drop("_conv_id")
+    nothing = {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    columns = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", "repaired_sha256"]
+    return described.select("conv_id", *(F.coalesce(c, F.lit(nothing.get(c, 0))).alias(c) for c in columns))
