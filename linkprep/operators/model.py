@@ -43,6 +43,16 @@ def weights_of(coefficients: DataFrame) -> list[float]:
     return [r["weight"] for r in coefficients.orderBy("position").collect()]
 
 
+def weighted_rows(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """The distinct rows of features and label (``_y``) as doubles, with ``_n``, how often each occurs.
+
+    A few category codes repeat in most training rows. Fitting on the weighted distinct rows gives
+    the same weights, and every pass of the solver reads the distinct rows only.
+    """
+    typed = df.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias("_y"))
+    return typed.groupBy(*features, "_y").agg(F.count(F.lit(1)).cast("double").alias("_n"))
+
+
 def train_lbfgs(
     df: DataFrame,
     features: Sequence[str] = MATCH_FEATURES,
@@ -51,14 +61,14 @@ def train_lbfgs(
     tol: float = 1e-6,
 ) -> DataFrame:
     """Minimise the mean log-loss with L-BFGS: no intercept, no penalty. Returns the coefficient table."""
-    rows = VectorAssembler(inputCols=list(features), outputCol="_x").transform(
-        df.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("double").alias("_y"))
-    ).select("_x", "_y")
+    rows = VectorAssembler(inputCols=list(features), outputCol="_x").transform(weighted_rows(df, features, label))
+    rows = rows.select("_x", "_y", "_n")
     rows.persist()
     try:
         model = LogisticRegression(
             featuresCol="_x",
             labelCol="_y",
+            weightCol="_n",
             fitIntercept=False,
             regParam=0.0,
             maxIter=max_iter,

@@ -62,14 +62,10 @@ def update_from_lookup(
     """Where ``where`` holds, set ``columns`` (target -> donor column) from the first donor row in
     ``order_by`` order; with an empty donor they become NULL.
 
-    The donor row is a one-row aggregate (``min_by`` of a struct), so it is
-    computed once, joined to every row by broadcast, and needs no ordering of
-    the whole donor table.
+    The donor row is a scalar subquery (``min_by`` of a struct): one aggregate
+    over the donor table, computed once, without ordering it and without a join.
     """
     keys = [F.col(k) if isinstance(k, str) else k for k in order_by]
-    picked = donor.agg(
-        F.min_by(F.struct(*[F.col(c).alias(t) for t, c in columns.items()]), F.struct(*keys)).alias("_donor")
-    )
-    joined = df.crossJoin(F.broadcast(picked))
-    updated = update_where(joined, {t: F.col(f"_donor.{t}") for t in columns}, where)
-    return updated.drop("_donor")
+    donated = F.struct(*[F.col(c).alias(t) for t, c in columns.items()])
+    picked = donor.agg(F.min_by(donated, F.struct(*keys))).scalar()
+    return update_where(df, {t: picked[t] for t in columns}, where)

@@ -13,12 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from linkprep.functions.columns import ALLOWED_DEVICE_TYPES
+from linkprep.functions.columns import ALLOWED_DEVICE_TYPES, sample_hash
 from linkprep.operators import entities, pairs
-from linkprep.operators.tables import add_column, delete_where, insert_rows, update_where
+from linkprep.operators.tables import add_column, delete_where, insert_rows, update_from_lookup, update_where
 from linkprep.plans.common import load, stages
-from linkprep.sources.store import Stages
+from linkprep.sources.catalog import create_table, insert_partitions
+from linkprep.sources.store import Stages, fingerprint
+from linkprep.sources.tables import table_path
 
 
 def matching_stages(spark: SparkSession, data_dir: str) -> Stages:
@@ -247,6 +250,40 @@ def candidate_pairs_sampled(
     )
 
 
+SCORING_COLUMNS = ["cookie_id", "computer_os_type", "browser_version", "country", "device_type", "device_os", "device_id"]
+FILL_SCORING_TABLE_SQL = f"SELECT {', '.join(SCORING_COLUMNS)} FROM ({CANDIDATE_PAIRS_SQL})"
+
+
+def fill_scoring_table(spark: SparkSession, data_dir: str, table: str | None = None, device_id: str | None = None) -> DataFrame:
+    """Fill a stored table with the rows to be scored for one query device, by default that of ``candidate_pairs``.
+
+    The table is declared first and keeps one partition per query device. Ownerless cookies
+    come in without a device; then all three device columns are set from the query device's row
+    (NULL if there is no such device). Filling it again replaces that device's rows only.
+    """
+    devices, cookies = load(spark, data_dir, "devices", "cookies")
+    table = table or scoring_table_name(spark, data_dir)
+    schema = StructType([StructField(c, StringType()) for c in SCORING_COLUMNS])
+    create_table(spark, table, schema, ["device_id"])
+
+    donors = entities.unknown_owner(devices)
+    if device_id is not None:
+        donors = donors.where(F.col("device_id") == device_id)
+    first = [sample_hash("device_id"), F.col("device_id")]
+    delivered = entities.one_per_id(entities.unknown_owner(cookies).select(*SCORING_COLUMNS[:4]), "cookie_id")
+    rows = insert_rows(spark.createDataFrame([], schema), delivered)
+    donated = {c: c for c in ("device_id", "device_type", "device_os")}
+    rows = update_from_lookup(rows, donors, donated, F.col("device_id").isNull(), first)
+    insert_partitions(rows.select(*SCORING_COLUMNS), table)
+    query = donors.agg(F.min_by("device_id", F.struct(*first))).scalar()
+    return spark.table(table).where(F.col("device_id").eqNullSafe(query))
+
+
+def scoring_table_name(spark: SparkSession, data_dir: str) -> str:
+    """The default scoring table of these devices and cookies."""
+    return "scoring_pairs_" + fingerprint(spark, [table_path(data_dir, t) for t in ("devices", "cookies")])
+
+
 # ---------------------------------------------------------------- labelled pairs
 
 def _training_sql(seed: int) -> str:

@@ -132,14 +132,15 @@ def train_with_one_hot_features(spark: SparkSession, data_dir: str, fresh_seed:
     def build() -> DataFrame:
         hot = [f"{f}_hot" for f in FEATURES]
         encoder = OneHotEncoder(inputCols=FEATURES, outputCols=hot, dropLast=False, handleInvalid="error")
-        typed = rows.select(*[F.col(f).cast("double") for f in FEATURES], F.col("flag").cast("double").alias("_y"))
-        fitted = encoder.fit(typed)
-        vectors = VectorAssembler(inputCols=hot, outputCol="_x").transform(fitted.transform(typed)).select("_x", "_y")
+        distinct = model.weighted_rows(rows, FEATURES, "flag").checkpoint()
+        fitted = encoder.fit(distinct)
+        vectors = VectorAssembler(inputCols=hot, outputCol="_x").transform(fitted.transform(distinct)).select("_x", "_y", "_n")
         vectors.persist()
         try:
             lr = LogisticRegression(
                 featuresCol="_x",
                 labelCol="_y",
+                weightCol="_n",
                 fitIntercept=False,
                 regParam=ONE_HOT_PENALTY,
                 standardization=False,

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS = "_SUCCESS"
 # Version of what the jobs store; tables of another version are not reused.
-TABLES_VERSION = 3
+TABLES_VERSION = 4
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -76,6 +76,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
+
+
 def finished_attempts(spark: SparkSession, stage_glob: str) -> list[str]:
     """Finished attempt folders of the stages matching ``stage_glob``, earliest first per stage."""
     fs, jpath = _fs(spark, f"{stage_glob}/attempt-*/{_SUCCESS}")
