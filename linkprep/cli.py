@@ -17,12 +17,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkprep.plans import clicks, encoding, exploration, files, ip_matching, matching, model, observations, pair_features, people
+from linkprep.plans import clicks, encoding, exploration, files, ip_matching, matching, model, observations, pair_features, people, shortlists
 from linkprep.streaming import clicks as stream_clicks
 from linkprep.streaming import id_ips as stream_id_ips
 
 MODULES = [
-    exploration, matching, observations, encoding, model, pair_features, ip_matching, people, clicks, files, stream_clicks, stream_id_ips,
+    exploration, matching, observations, encoding, model, pair_features, ip_matching, people, shortlists, clicks, files, stream_clicks, stream_id_ips,
 ]
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from linkprep.plans import exploration
+from linkprep.plans import clicks, exploration
+from linkprep.sources.catalog import drop_table
 from linkprep.sources.tables import SCHEMAS
 from table_checks import duck
 
@@ -53,3 +54,25 @@ def test_schema_report_names_every_column(spark, small_dir):
     want = {(t, i, f.name, types[f.dataType.typeName()]) for t, s in SCHEMAS.items() for i, f in enumerate(s.fields)}
     got = {tuple(r) for r in rows}
     assert {r[0] for r in got} <= set(SCHEMAS) and got == {w for w in want if w[0] in {r[0] for r in got}}
+
+
+def test_weekly_reach_is_within_five_percent(spark, data_dir):
+    exact = {r[:2]: r[2] for r in duck(data_dir).execute(clicks.PUBLISHER_WEEKLY_REACH_SQL).fetchall()}
+    got = {(r.publisher_id, r.day): r.approx_ips for r in clicks.publisher_weekly_reach(spark, data_dir).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - n) <= max(1, 0.05 * n) for k, n in exact.items())
+
+
+def test_daily_summaries_take_in_new_and_late_clicks(spark):
+    # Made-up clicks: a late one for the first day, and one that is delivered twice.
+    day = "TIMESTAMP '2024-05-0{} 12:00:00Z'".format
+    first = spark.sql(f"SELECT 'p' AS publisher_id, id AS ip_num, {day(1)} AS click_time FROM range(100)")
+    second = spark.sql(f"SELECT 'p' AS publisher_id, id + 50 AS ip_num, {day(2)} AS click_time FROM range(100)")
+    late = spark.sql(f"SELECT 'p' AS publisher_id, 999L AS ip_num, {day(1)} AS click_time")
+    for arrived in (first, second, late, second, late):
+        daily = clicks.add_daily_clickers(spark, arrived, "test_clickers")
+    assert daily.count() == 2
+    ranges = {("2024-05-01", "2024-05-01"): 101, ("2024-05-02", "2024-05-03"): 100, ("2024-05-01", "2024-05-02"): 151}
+    for days, n in ranges.items():
+        assert abs(clicks.reach(daily, *days).first().approx_ips - n) <= 1
+    drop_table(spark, "test_clickers")
