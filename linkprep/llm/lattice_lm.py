@@ -11,7 +11,9 @@ Each distinct word is segmented once, not each occurrence. The frequent words
 (at most ``FREQUENT_WORDS``) are broadcast with their scores; the rare ones are joined.
 
 Defined results for unusual rows: null and empty texts consist of the end alone;
-an empty table gives an empty result; repeated rows need a ``doc_id`` of their own.
+an empty table gives an empty result; repeated rows and texts that share a ``doc_id``
+each have a row; a document whose ``held_out`` is null is learnt from. Very long words are
+segmented by themselves, in memory that grows with their length alone.
 """
 
 from __future__ import annotations
@@ -23,10 +25,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkprep.llm.selection import text_key
 from linkprep.llm.storage import stored
 from linkprep.llm.text import LOWER, UPPER, mixed
 
@@ -42,8 +46,10 @@ _LOWER = bytes.maketrans(UPPER, LOWER)
 _END = b""  # no word is empty, so this stands for the end of a text
 _WORD_START = "▁"
 _END_PIECE = "</s>"
-# Words whose lattices are held at once.
-_WORDS_AT_ONCE = 5_000
+# Longest word that is broadcast, and the text bytes after which a task passes its counts on.
+FREQUENT_BYTES, COUNTED_BYTES = 100, 128 << 20
+# Words whose lattices are held at once, and their bytes (a single longer word stands alone).
+_WORDS_AT_ONCE, _BYTES_AT_ONCE = 5_000, 256 << 10
 
 
 class Lattices:
@@ -79,29 +85,31 @@ class Lattices:
     def forward(self) -> np.ndarray:
         """Log probability of each word up to each of its positions, summed over all segmentations."""
         width = self.log_p.shape[1]
-        self.before = np.full((len(self.size), self.size.max(initial=0) + width), -np.inf)  # position 0 is column width - 1
-        self.before[:, width - 1] = 0
+        # The positions of all words one after the other, each word behind ``width - 1`` places that nothing reaches.
+        self.start = self.begin + np.arange(len(self.size)) * width + width - 1
+        self.before = np.full(self.size.sum() + len(self.size) * width, -np.inf)
+        self.before[self.start] = 0
+        self.steps = -np.arange(width)  # column k: one step back over a piece of k + 1 characters
         for end, active in enumerate(self.reach):
             words = self.order[:active]
-            # Column k of both: one step back over a piece of k + 1 characters.
-            paths = self.before[words, end : end + width][:, ::-1] + self.log_p[self.begin[words] + end]
+            at = self.start[words] + end
+            paths = self.before[at[:, None] + self.steps] + self.log_p[self.begin[words] + end]
             best = paths.max(axis=1)
-            self.before[words, end + width] = best + np.log(np.exp(paths - best[:, None]).sum(axis=1))
-        return self.before[np.arange(len(self.size)), self.size + width - 1]
+            self.before[at + 1] = best + np.log(np.exp(paths - best[:, None]).sum(axis=1))
+        return self.before[self.start + self.size]
 
     def expected(self, counts: np.ndarray, n_pieces: int) -> np.ndarray:
         """How often each piece is used in ``counts`` occurrences of the words, over all segmentations."""
         self.forward()
-        width = self.log_p.shape[1]
         share = np.zeros_like(self.before)  # how often a segmentation has a cut at each position
-        share[np.arange(len(self.size)), self.size + width - 1] = counts
+        share[self.start + self.size] = counts
         used = np.zeros_like(self.log_p)
         for end in range(len(self.reach) - 1, -1, -1):
             words = self.order[: self.reach[end]]
-            at = self.begin[words] + end
-            paths = self.before[words, end : end + width][:, ::-1] + self.log_p[at] - self.before[words, end + width, None]
-            used[at] = np.exp(paths) * share[words, end + width, None]
-            share[words, end : end + width] += used[at][:, ::-1]
+            at, letter = self.start[words] + end, self.begin[words] + end
+            paths = self.before[at[:, None] + self.steps] + self.log_p[letter] - self.before[at + 1, None]
+            used[letter] = np.exp(paths) * share[at + 1, None]
+            share[at[:, None] + self.steps] += used[letter]
         known = self.piece >= 0
         return np.bincount(self.piece[known], used[known], minlength=n_pieces)
 
@@ -179,6 +187,7 @@ def count_words(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
+        n_bytes = 0
 
         def flush() -> Iterator[pa.RecordBatch]:
             for counts, trained in zip(seen, (1, 0)):
@@ -191,8 +200,10 @@ def count_words(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             for text, out in zip(batch["text"], batch["held_out"].to_pylist()):
                 seen[out].update(_tokens(text))
-                if len(seen[0]) + len(seen[1]) > COUNTED_WORDS:
+                n_bytes += len(text.as_buffer()) if text.is_valid else 0
+                if len(seen[0]) + len(seen[1]) > COUNTED_WORDS or n_bytes > COUNTED_BYTES:
                     yield from flush()
+                    n_bytes = 0
         yield from flush()
 
     rows = docs.select(F.col("text").cast("string"), held_out.alias("held_out"))
@@ -201,8 +212,14 @@ def count_words(docs: DataFrame, held_out: Column) -> DataFrame:
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, _WORDS_AT_ONCE):
-            yield batch.slice(start, _WORDS_AT_ONCE)
+        ends = np.cumsum(pc.binary_length(batch["word"]).to_numpy().astype(np.int64))
+        first = 0
+        while first < batch.num_rows:
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + _BYTES_AT_ONCE, "right")))
+            last = min(last, first + _WORDS_AT_ONCE)
+            yield batch.slice(first, last - first)
+            first = last
 
 
 def adapted(words: DataFrame, start: PieceModel) -> PieceModel:
@@ -253,7 +270,9 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str | None = None, freq
     score of a plain word model with ``PRIOR_COUNT`` added to each count, ``n_tokens``
     counts words and the end, ``n_known`` those that occur in the ``train_tokens``.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), held_out.alias("held_out"))
+    docs = docs.select(
+        F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col("text").cast("string"), F.coalesce(held_out, F.lit(False)).alias("held_out")
+    )
     counted = stored(count_words(docs, F.col("held_out")), "word-counts")
     pieces = adapted(counted, PieceModel.from_vocabulary(vocabulary_path(vocabulary)))
     words = stored(word_scores(counted, pieces), "word-scores")
@@ -261,7 +280,8 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str | None = None, freq
     train_tokens = totals.n or 0
     log_total = math.log10(train_tokens + PRIOR_COUNT * (totals.v + 1))
 
-    frequent = _frequent(words, frequent_words).select("word", "c", "log_p").toArrow()  # at most frequent_words rows
+    # At most ``frequent_words`` rows of ``FREQUENT_BYTES``.
+    frequent = _frequent(words.where(F.octet_length("word") <= FREQUENT_BYTES), frequent_words).select("word", "c", "log_p").toArrow()
     known = dict(zip(frequent["word"].to_pylist(), zip(frequent["c"].to_pylist(), frequent["log_p"].to_pylist())))
     table = docs.sparkSession.sparkContext.broadcast(
         {word: (c > 0, math.log10(c + PRIOR_COUNT), log_p) for word, (c, log_p) in known.items()}
@@ -270,13 +290,14 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str | None = None, freq
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each document a row with the sums over its frequent words, and a row for each rare word.
 
-        The first kind has the document's id after a blank as its ``word``: no word
+        The first kind has the text's key after a blank as its ``word``: no word
         holds a blank, so it joins nothing and the rows spread over all tasks.
         """
         scores = table.value
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text, out in zip(batch["doc_id"].to_pylist(), batch["text"], batch["held_out"].to_pylist()):
+            own = (batch[c].to_pylist() for c in ("doc_id", "text_key", "held_out"))
+            for doc_id, text_of, out, text in zip(*own, batch["text"]):
                 tokens = _tokens(text)
                 n_known, base, log_p = 0, 0.0, 0.0
                 rare: dict[bytes, int] = {}
@@ -288,22 +309,31 @@ def score(docs: DataFrame, held_out: Column, vocabulary: str | None = None, freq
                         n_known += found[0]
                         base += found[1]
                         log_p += found[2]
-                rows.append((doc_id, out, b" %d" % (doc_id or 0), len(tokens), n_known, base, log_p))
-                rows.extend((doc_id, out, word, n, None, None, None) for word, n in rare.items())
+                rows.append((doc_id, text_of, out, b" %d" % text_of, len(tokens), n_known, base, log_p))
+                rows.extend((doc_id, text_of, out, word, n, None, None, None) for word, n in rare.items())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    names = ["doc_id", "held_out", "word", "tokens", "known", "base", "model"]
-    types = [pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    schema = "doc_id long, held_out boolean, word binary, tokens long, known long, base double, model double"
+    names = ["doc_id", "text_key", "held_out", "word", "tokens", "known", "base", "model"]
+    types = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    schema = "doc_id long, text_key long, held_out boolean, word binary, tokens long, known long, base double, model double"
     rare = F.col("known").isNull()
     joined = docs.mapInArrow(looked_up, schema).join(words.select("word", "c", "log_p"), "word", "left")
-    return joined.groupBy("doc_id", "held_out").agg(
-        F.sum(F.when(~rare, F.col("tokens"))).alias("n_tokens"),
-        F.sum(F.when(rare, F.when(F.col("c") > 0, F.col("tokens")).otherwise(0)).otherwise(F.col("known"))).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (
-            F.sum(F.when(rare, F.col("tokens") * F.log10(F.col("c") + PRIOR_COUNT)).otherwise(F.col("base")))
-            - F.sum(F.when(~rare, F.col("tokens"))) * log_total
-        ).alias("base_score"),
-        F.sum(F.when(rare, F.col("tokens") * F.col("log_p")).otherwise(F.col("model"))).alias("score"),
+    # Equal rows are summed together, so each sum is divided by their number and the row repeated.
+    rows = F.count_if(~rare)
+    n_tokens = F.sum(F.when(~rare, F.col("tokens")))
+    known = F.sum(F.when(rare, F.when(F.col("c") > 0, F.col("tokens")).otherwise(0)).otherwise(F.col("known")))
+    base = F.sum(F.when(rare, F.col("tokens") * F.log10(F.col("c") + PRIOR_COUNT)).otherwise(F.col("base"))) - n_tokens * log_total
+    model = F.sum(F.when(rare, F.col("tokens") * F.col("log_p")).otherwise(F.col("model")))
+    return (
+        joined.groupBy("doc_id", "text_key", "held_out")
+        .agg(
+            (n_tokens / rows).cast("long").alias("n_tokens"),
+            (known / rows).cast("long").alias("n_known"),
+            F.lit(train_tokens).cast("long").alias("train_tokens"),
+            (base / rows).alias("base_score"),
+            (model / rows).alias("score"),
+            F.array_repeat(F.lit(1), rows.cast("int")).alias("_rows"),
+        )
+        .withColumn("_row", F.explode("_rows"))
+        .drop("_rows", "_row", "text_key")
     )

@@ -11,13 +11,17 @@ gathered into clusters, each text once, and all sets of a cluster are compared
 exactly. With 40 bands of 5 coordinates, a pair of similarity 0.8 shares no band
 with probability 1e-7; every reported link is exact.
 
-Groups of copies stay cheap: equal sets are one candidate, buckets become stars
-around one member instead of all their pairs, and a cluster with more than
-``BLOCK_SHINGLES`` shingles is compared in pairs of blocks by several tasks.
+Groups of copies stay cheap: equal sets are one candidate, and buckets become stars
+around one member instead of all their pairs. A cluster with more than
+``BLOCK_SHINGLES`` shingles is cut into blocks. Each block is compared by a task of its
+own, together with one text that all blocks get; what is linked to it is one group.
+Only texts outside that group are then compared with the other blocks, so in a
+cluster of near copies each text is read twice, however many there are.
 
 Defined results for unusual rows: null texts and texts without words have no
 shingles and no links; a text with fewer words than a shingle is one shingle;
-repeated rows share their result; an empty table gives an empty result.
+texts that share a ``doc_id`` are compared like others; a null ``doc_id`` counts as the
+largest; repeated rows share their result; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkprep.llm.graph import components
-from linkprep.llm.selection import without
+from linkprep.llm.selection import text_key, without
 from linkprep.llm.storage import stored
 from linkprep.llm.text import Text, mixed, pieces
 
@@ -44,6 +48,7 @@ CIRCLE_BITS = 20
 BLOCK_SHINGLES = 1_000_000
 
 _ROWS_AT_ONCE = 2048
+_NO_ID = (1 << 63) - 1
 
 
 class Circle:
@@ -96,7 +101,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the band keys and a 128-bit digest (``d1``, ``d2``) of every document's set."""
+    """``doc_id``, ``text_key``, ``n_shingles``, the band keys and a 128-bit digest (``d1``, ``d2``) of every document's set."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -107,11 +112,17 @@ def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
             digests = ([s.sum(dtype=np.uint64), (mixed(s) | np.uint64(1)).sum(dtype=np.uint64)] for s in sets)
             d1, d2 = np.array(list(digests), np.uint64).reshape(-1, 2).view(np.int64).T
             bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(band_keys(signatures).ravel()))
-            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(d1), pa.array(d2), bands]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "d1", "d2", "bands"])
+            columns = [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(d1), pa.array(d2), bands]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "d1", "d2", "bands"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(sketched, "doc_id long, n_shingles long, d1 long, d2 long, bands array<long>")
+    return _texts(docs).mapInArrow(sketched, "doc_id long, text_key long, n_shingles long, d1 long, d2 long, bands array<long>")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` (never null), ``text_key`` and ``text``."""
+    return docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), text_key().alias("text_key"), F.col("text").cast("string")
+    )
 
 
 def linked(sets: list[np.ndarray], min_percent: int = MIN_PERCENT) -> list[int]:
@@ -148,7 +159,7 @@ def linked(sets: list[np.ndarray], min_percent: int = MIN_PERCENT) -> list[int]:
 
 
 def verified_links(members: DataFrame, words: int, min_percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect the members (``task``, ``doc_id``, ``text``) of each task as exact comparison does."""
+    """Links ``a``, ``b`` that connect the members (``task``, ``id``, ``text``) of each task as exact comparison does."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, ids, sets = None, [], []
@@ -161,54 +172,94 @@ def verified_links(members: DataFrame, words: int, min_percent: int) -> DataFram
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
         for batch in pieces(batches):
-            rows = zip(batch["task"].to_pylist(), batch["doc_id"].to_pylist(), shingle_sets(batch["text"], words))
-            for of, doc_id, shingles in rows:
+            rows = zip(batch["task"].to_pylist(), batch["id"].to_pylist(), shingle_sets(batch["text"], words))
+            for of, member, shingles in rows:
                 if of != task:
                     yield from links()
                     task, ids, sets = of, [], []
-                ids.append(doc_id)
+                ids.append(member)
                 sets.append(shingles)
         yield from links()
 
     return members.repartition("task").sortWithinPartitions("task").mapInArrow(compared, "a long, b long")
 
 
+def _with_centers(groups: DataFrame) -> DataFrame:
+    """The rows of ``components`` with a row for the smallest node of each component."""
+    return groups.unionByName(groups.select(F.col("component").alias("id"), "component").distinct())
+
+
+def cluster_links(clusters: DataFrame, texts: DataFrame, words: int, min_percent: int) -> DataFrame:
+    """Links that connect the members of each cluster as comparing all of its pairs does.
+
+    ``clusters`` has a row per member: ``id``, ``component``, ``n_shingles`` and the ``doc_id`` and
+    ``text_key`` of its text.
+    """
+
+    def compared(tasks: DataFrame) -> DataFrame:
+        members = texts.join(tasks, ["doc_id", "text_key"]).select("task", "id", "text")
+        return verified_links(members, words, min_percent)
+
+    blocks = clusters.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    placed = clusters.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    placed = stored(placed, "cluster-blocks")
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    # The component's own node is the text that all blocks get.
+    in_blocks = F.explode(F.when(F.col("id") == F.col("component"), everywhere).otherwise(F.array("block")))
+    first = placed.select("id", "doc_id", "text_key", "component", in_blocks.alias("own"))
+    links = stored(compared(first.select("id", "doc_id", "text_key", F.xxhash64("component", "own").alias("task"))), "block-links")
+
+    large = placed.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    groups = _with_centers(components(links)).select("id", F.col("component").alias("group"))
+    grouped = large.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    main = grouped.where("id = component").select("component", F.col("group").alias("main"))
+    rest = stored(grouped.join(main, "component").where("group != main").select(*placed.columns), "unlinked-members")
+    parts = rest.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts")).cast("int")
+    to_rest = large.join(parts, "component").select("*", F.col("block").alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    to_all = rest.join(parts, "component").select("*", F.explode(everywhere).alias("own"), part.alias("part"))
+    tasks = to_rest.unionByName(to_all).select("id", "doc_id", "text_key", F.xxhash64("component", "own", "part").alias("task")).distinct()
+    return links.unionByName(compared(tasks))
+
+
 def find_near_copies(docs: DataFrame, words: int = WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """One row per document: ``n_shingles``, ``component_id`` (smallest linked ``doc_id``) and ``kept`` (is it that one)."""
-    sketched = stored(sketches(docs, words), "sketches")
-    # Equal sets are represented by their smallest document.
-    same = ["n_shingles", "d1", "d2"]
-    distinct = sketched.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    distinct = stored(distinct, "distinct-sets")
-    firsts = sketched.join(distinct.withColumnRenamed("first_id", "doc_id"), ["doc_id", *same], "left_semi")
-
-    # Every bucket becomes a star: its smallest document and the others.
-    buckets = firsts.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("doc_id").alias("center"), F.max("doc_id").alias("last")).where("center < last")
-    stars = buckets.join(shared, "band").where("doc_id != center").select(F.col("doc_id").alias("a"), F.col("center").alias("b"))
-    clusters = components(stars)
-    clusters = clusters.unionByName(clusters.select(F.col("component").alias("id"), "component").distinct())
-
-    # Large clusters are cut into blocks; each pair of blocks is one task.
-    sized = clusters.join(distinct.select(F.col("first_id").alias("id"), "n_shingles"), "id")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = (
-        clusters.join(blocks, "component")
-        .select("id", "component", own.alias("own"), other.alias("other"))
-        .select("id", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
-    )
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    members = texts.join(tasks.withColumnRenamed("id", "doc_id"), "doc_id")
-    groups = components(verified_links(members, words, min_percent))
+    """One row per document: ``n_shingles``, ``component_id`` (smallest linked ``doc_id``) and ``kept`` (is it that one).
 
-    to_first = distinct.join(groups, F.col("first_id") == F.col("id"), "left").select(
-        *same, F.coalesce("component", "first_id").alias("component_id")
+    Of linked texts with the same ``doc_id``, one is kept; ``text_key`` tells them apart.
+    """
+    sketched = stored(sketches(docs, words), "sketches")
+    # Equal sets are one node, represented by their smallest document.
+    same, own = ["n_shingles", "d1", "d2"], ["doc_id", "text_key"]
+    distinct = sketched.where("n_shingles > 0").groupBy(*same).agg(F.min(F.struct(*own)).alias("first"))
+    distinct = stored(distinct.select(*same, "first.*", F.monotonically_increasing_id().alias("id")), "distinct-sets")
+    firsts = sketched.join(distinct, [*own, *same])
+
+    # Every bucket becomes a star: its first node and the others.
+    buckets = firsts.select("id", F.explode("bands").alias("band"))
+    shared = buckets.groupBy("band").agg(F.min("id").alias("center"), F.max("id").alias("last")).where("center < last")
+    stars = buckets.join(shared, "band").where("id != center").select(F.col("id").alias("a"), F.col("center").alias("b"))
+    clusters = _with_centers(components(stars)).join(distinct.select("id", "n_shingles", *own), "id")
+
+    groups = _with_centers(components(cluster_links(clusters, _texts(docs), words, min_percent)))
+    members = groups.join(distinct.select("id", *own), "id")
+    smallest = members.groupBy("component").agg(F.min(F.struct(*own)).alias("smallest"))
+    linked_to = groups.join(smallest, "component").select("id", "smallest")
+    to_smallest = distinct.join(linked_to, "id", "left").select(*same, F.coalesce("smallest", F.struct(*own)).alias("smallest"))
+    known = lambda c: F.nullif(F.col(c), F.lit(_NO_ID))
+    return (
+        sketched.join(to_smallest, same, "left")
+        .withColumn("smallest", F.coalesce("smallest", F.struct(*own)))
+        .withColumn("component_id", F.col("smallest.doc_id"))
+        .select(
+            known("doc_id").alias("doc_id"),
+            "n_shingles",
+            known("component_id").alias("component_id"),
+            (F.struct(*own) == F.col("smallest")).alias("kept"),
+            "text_key",
+        )
     )
-    return sketched.join(to_first, same, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def deduplicated(docs: DataFrame, words: int = WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:

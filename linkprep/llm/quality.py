@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkprep.llm.selection import text_key
 from linkprep.llm.text import NEWLINE, Text, mixed, pieces
 from linkprep.operators.joins import bounded_broadcast
 
@@ -76,16 +77,17 @@ def _counts(text: Text) -> dict[str, np.ndarray]:
 
 
 def measure(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Word, symbol, line and repetition counts of every document, with its ``doc_id`` and ``host``."""
+    """Word, symbol, line and repetition counts of every document, with its ``doc_id``, ``text_key`` and ``host``."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             counts = _counts(Text(batch["text"]))
-            arrays = [batch["doc_id"], batch["host"], *(pa.array(counts[c], pa.int64()) for c in _COUNTS)]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "host", *_COUNTS])
+            arrays = [*(batch[c] for c in own), *(pa.array(counts[c], pa.int64()) for c in _COUNTS)]
+            yield pa.RecordBatch.from_arrays(arrays, [*own, *_COUNTS])
 
-    schema = "doc_id long, host string, " + ", ".join(f"{c} long" for c in _COUNTS)
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col(host).cast("string").alias("host"), "text")
+    own = ["doc_id", "text_key", "host"]
+    schema = "doc_id long, text_key long, host string, " + ", ".join(f"{c} long" for c in _COUNTS)
+    narrow = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col(host).cast("string").alias("host"), "text")
     return narrow.mapInArrow(measured, schema)
 
 
@@ -127,5 +129,5 @@ def judge(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST
     rates = bounded_broadcast(host_rates(measured).select(F.col("host").alias("rated"), F.col("rate").alias("host_rate")))
     return measured.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left").select(
         "doc_id", "host", *_COUNTS, "base_failed", "failed", "host_rate",
-        (~F.col("base_failed") & (F.col("host_rate") <= max_host_rate)).alias("kept"),
+        (~F.col("base_failed") & (F.col("host_rate") <= max_host_rate)).alias("kept"), "text_key",
     )

@@ -17,8 +17,9 @@ line that a third of all documents share stays small. An anchor with more than
 ``MAX_SURROUNDINGS`` rows is sorted by whole windows over all tasks, not in one.
 
 Defined results for unusual rows: null counts as empty text, and texts below
-``LENGTH`` bytes lose nothing; within one document, repeats stay; rows that repeat
-a ``doc_id`` count as one document and lose only what smaller ones have.
+``LENGTH`` bytes lose nothing; within one document, repeats stay; texts that share
+a ``doc_id`` lose only what smaller documents have, each its own passages; a null
+``doc_id`` counts as the largest.
 """
 
 from __future__ import annotations
@@ -31,10 +32,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkprep.llm.selection import without
+from linkprep.llm.selection import text_key
 from linkprep.llm.storage import stored
 from linkprep.llm.text import Text, byte_column, mixed, pieces
 from linkprep.operators.joins import bounded_broadcast
+from linkprep.operators.ordering import ordered_index
 
 LENGTH = 50
 GRAM = 16
@@ -299,8 +301,13 @@ def first_holders(found: DataFrame, docs: DataFrame, length: int, most: int) ->
     return usual.unionByName(alone).unionByName(places.select("around", F.col("held.holder").alias("holders")))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, max_surroundings: int = MAX_SURROUNDINGS) -> DataFrame:
-    """The bytes to remove from each document, as ``doc_id`` and ``spans`` of first byte and end."""
+def repeated_spans(
+    docs: DataFrame, length: int = LENGTH, max_surroundings: int = MAX_SURROUNDINGS, per_document: int = 1
+) -> DataFrame:
+    """The bytes to remove from each text, as ``doc_id`` and ``spans`` of first byte and end.
+
+    Up to ``per_document`` successive values of ``doc_id`` are texts of one document.
+    """
     found = stored(surroundings(docs, length), "surroundings")
     holders = first_holders(found, docs, length, max_surroundings)
 
@@ -309,7 +316,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, max_surroundings: int
             counts = pc.list_value_length(batch["holders"]).to_numpy()
             windows, begin = batch["windows"].to_numpy(), batch["begin"].to_numpy().astype(np.int64)
             row = np.repeat(np.arange(batch.num_rows), counts)
-            given = batch["holders"].flatten().to_numpy() < batch["doc_id"].to_numpy()[row]
+            given = batch["holders"].flatten().to_numpy() // per_document < batch["doc_id"].to_numpy()[row] // per_document
             # Runs of neighbouring windows become one span; a single holder speaks for all windows.
             edge = np.ones(len(row) + 1, bool)
             edge[1:-1] = row[1:] != row[:-1]
@@ -345,20 +352,45 @@ def _joined_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), joined)], ["doc_id", "spans"])
 
 
-def later_copies(docs: DataFrame, length: int) -> DataFrame:
-    """Documents of at least ``length`` bytes whose whole text a smaller document has: ``doc_id`` and ``spans``."""
+def later_copies(docs: DataFrame, length: int, per_document: int = 1) -> DataFrame:
+    """Texts of at least ``length`` bytes that a smaller document has as a whole: ``doc_id`` and ``spans``."""
     size = F.octet_length("text")
     texts = docs.where(size >= length).select("doc_id", size.cast("long").alias("end"), F.sha2("text", 256).alias("digest")).checkpoint()
     first = texts.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), "end"))
-    return texts.join(first, "digest").where("doc_id > holder").select("doc_id", whole.alias("spans")).checkpoint()
+    document = lambda c: F.floor(F.col(c) / per_document) if per_document > 1 else F.col(c)
+    return texts.join(first, "digest").where(document("doc_id") > document("holder")).select("doc_id", whole.alias("spans")).checkpoint()
+
+
+def numbered_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The documents with an ``id`` for each text, and how many successive ids a document has.
+
+    Where every ``doc_id`` has one row it is the id itself. Otherwise the texts are numbered in the order of
+    ``doc_id``, the ids of a document starting at a multiple of the most texts that any has.
+    """
+    rows = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
+    if rows.where("n > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("id", F.col("doc_id")), 1
+    keyed = docs.withColumn("text_key", text_key())
+    texts = ordered_index(keyed.select("doc_id", "text_key").distinct(), [F.col("doc_id").asc_nulls_last(), "text_key"], name="place")
+    first = texts.groupBy("doc_id").agg(F.min("place").alias("first"), F.count("*").alias("n")).checkpoint()
+    most = first.agg(F.max("n")).first()[0]
+    first = first.select(F.col("doc_id").alias("_doc_id"), "first")
+    ids = texts.join(first, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).select(
+        "_doc_id", F.col("text_key").alias("_text_key"), (F.col("first") * (most - 1) + F.col("place")).alias("id")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_key") == F.col("_text_key"))
+    return keyed.join(bounded_broadcast(ids), same).select(*docs.columns, "id"), most
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, max_surroundings: int = MAX_SURROUNDINGS) -> DataFrame:
     """One row per document: ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs)."""
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    copies = later_copies(docs, length)
-    spans = repeated_spans(without(docs, copies), length, max_surroundings).unionByName(copies)
+    docs, per_document = numbered_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    texts = docs.select(F.col("id").alias("doc_id"), "text")
+    copies = later_copies(texts, length, per_document)
+    others = texts.join(bounded_broadcast(copies.select("doc_id").distinct()), "doc_id", "left_anti")
+    spans = repeated_spans(others, length, max_surroundings, per_document).unionByName(copies.distinct())
+    spans = spans.withColumnRenamed("doc_id", "id")
     spans = bounded_broadcast(stored(spans, "repeated-spans"), materialize=False)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -383,4 +415,4 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, max_surroundings: int
             yield pa.RecordBatch.from_arrays([batch["doc_id"], kept, *counts], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(removed, schema)
+    return docs.join(spans, "id", "left").select("doc_id", "text", "spans").mapInArrow(removed, schema)

@@ -19,11 +19,17 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def text_key(text: str = "text") -> Column:
+    """A hash that tells texts with the same ``doc_id`` apart."""
+    return F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit("")))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among the ``doc_id`` of ``rejected``.
+    """The documents that are not in ``rejected``, told by ``doc_id`` and ``text_key``.
 
-    A short list of rejected IDs is broadcast, so the texts are not shuffled.
-    Documents with a null ``doc_id`` stay unless null is rejected.
+    So a text stays when another one with its ``doc_id`` is rejected. A short list
+    of rejected documents is broadcast, so the texts are not shuffled.
     """
-    ids = bounded_broadcast(rejected.select(F.col("doc_id").alias("__rejected_id")).distinct())
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["__rejected_id"]), "left_anti")
+    keys = rejected.select(F.col("doc_id").alias("__rejected_id"), F.col("text_key").alias("__rejected_text")).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("__rejected_id")) & (text_key() == F.col("__rejected_text"))
+    return docs.join(bounded_broadcast(keys), same, "left_anti")

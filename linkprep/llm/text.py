@@ -6,12 +6,15 @@ word hashes of a slice as flat arrays over all its rows, so the work per word is
 array arithmetic and not Python.
 
 Hashes are 64 bits wide: the probability that two of a document's ``n`` different
-words, lines or windows share one is about ``n * n / 2**65``.
+words, lines or windows share one is about ``n * n / 2**65``. Short spans have a polynomial
+hash, computed for all of them at once. Polynomials modulo a power of two give some pairs of
+long strings equal hashes for certain, whatever their base, so longer spans are hashed by BLAKE2.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,8 @@ import pyarrow.compute as pc
 
 # A batch is processed in slices of at most this many text bytes (a single longer row is one slice).
 SLICE_BYTES = 2 << 20
+# Longest span with a polynomial hash.
+SHORT_BYTES = 100
 
 # Words end at a space or at one of the control characters 9 to 13.
 SPACES = b" \t\n\x0b\x0c\r"
@@ -135,7 +140,11 @@ class Text:
         """A 64-bit hash of the bytes in each span; equal bytes have equal hashes wherever they stand."""
         prefix, (_, down) = self._prefixes(), _Powers.of(len(self.data) + 1)
         spans = (prefix[ends] - prefix[starts]) * down[starts]
-        return mixed(spans + (ends - starts).astype(np.uint64))
+        found = mixed(spans + (ends - starts).astype(np.uint64))
+        data = memoryview(self.data)
+        for i in np.flatnonzero(ends - starts > SHORT_BYTES):
+            found[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]], digest_size=8).digest())
+        return found
 
     def grams(self, size: int) -> np.ndarray:
         """The hash of the ``size`` bytes from every position on, across row ends."""

@@ -107,9 +107,9 @@ def test_surroundings_that_agree_in_16_bits_are_told_apart(spark):
     a, b = pairs[0]
     rows = [(1, texts[a]), (2, texts[b]), (2, letters(200))]  # an ID may have two texts
     got = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
-    want = removal(rows[:1] + rows[1:2])
-    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in got if r.n_bytes == 170) == [(i, *want[i][1:3]) for i in (1, 2)]
+    want = removal(rows[:2])
     assert want[2][2] >= 50
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in got) == [*((i, *want[i][1:3]) for i in (1, 2)), (2, 200, 0)]
 
 
 def test_exact_copies(docs, rows, nothing):
