@@ -197,7 +197,8 @@ def cluster_links(clusters: DataFrame, texts: DataFrame, words: int, min_percent
     """
 
     def compared(tasks: DataFrame) -> DataFrame:
-        members = texts.join(tasks, ["doc_id", "text_key"]).select("task", "id", "text")
+        # Most texts are in a cluster, so they are sorted to their tasks, whatever the size of the list.
+        members = texts.join(tasks.hint("merge"), ["doc_id", "text_key"]).select("task", "id", "text")
         return verified_links(members, words, min_percent)
 
     blocks = clusters.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
@@ -216,6 +217,8 @@ def cluster_links(clusters: DataFrame, texts: DataFrame, words: int, min_percent
     grouped = large.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     main = grouped.where("id = component").select("component", F.col("group").alias("main"))
     rest = stored(grouped.join(main, "component").where("group != main").select(*placed.columns), "unlinked-members")
+    if rest.isEmpty():
+        return links
     parts = rest.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts")).cast("int")
     to_rest = large.join(parts, "component").select("*", F.col("block").alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
