@@ -46,24 +46,21 @@ def entropy(sources: DataFrame, exponent: float) -> float:
     return math.log(total) - exponent * weighted / total if total else 0.0
 
 
-def most_repeats(sources: DataFrame, exponent: float) -> float:
-    """How often the smallest source is repeated when the largest appears once."""
-    low, high = sources.where("share > 0").agg(F.min("share"), F.max("share")).first()
-    return (high / low) ** (1 - exponent) if low else 1.0
-
-
 def find_exponent(sources: DataFrame, max_repeats: float = MAX_REPEATS, min_entropy: float | None = None) -> float:
     """The exponent by bisection: for ``min_entropy`` if given, else for ``max_repeats``.
 
     More entropy than equal weights have cannot be reached; then the exponent is 0.
     """
+    smallest, largest = sources.where("share > 0").agg(F.min("share"), F.max("share")).first()
+    ratio = largest / smallest if smallest else 1.0
     low, high = 0.0, 1.0
     for _ in range(BISECTION_STEPS):
         middle = (low + high) / 2
         if min_entropy is not None:
             rising = entropy(sources, middle) >= min_entropy
         else:
-            rising = most_repeats(sources, middle) > max_repeats
+            # How often the smallest source is repeated when the largest appears once.
+            rising = ratio ** (1 - middle) > max_repeats
         low, high = (middle, high) if rising else (low, middle)
     return low if min_entropy is not None else high
 
@@ -112,11 +109,13 @@ def mix(
     plan = bounded_broadcast(plan.withColumn("begin", before + F.col("repeat") * F.col("total")))
 
     position = F.col("begin") + F.col("tokens") * _uniform(F.lit(seed + 1), F.col("repeat"), F.col("doc.doc_id"))
+    # Copies of a document without tokens would add nothing to its source's weight.
+    repeated = (F.col("position") < F.col("quota")) & F.coalesce(F.col("doc.text").cast("string").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     same_slice = rows["source"].eqNullSafe(plan["from_source"]) & (rows["slice"] == plan["from_slice"])
     return (
         rows.join(plan, same_slice)
         .withColumn("position", position)
-        .where((F.col("repeat") == 0) | (F.col("position") < F.col("quota")))
+        .where((F.col("repeat") == 0) | repeated)
         .select(
             "doc", "source", (F.col("quota") / stream_tokens).alias("weight"), "repeat",
             F.least(F.floor(F.col("position") / F.greatest("quota", F.lit(1)) * n_blocks), F.lit(n_blocks - 1)).alias("block"),

@@ -3,7 +3,9 @@
 Two smoothed variable-order Markov models learn which character follows which
 context, one from accepted and one from rejected URLs. A URL without a rule is
 judged by the difference of its two log-likelihoods per character, against a
-threshold calibrated on labelled URLs that the models have not seen.
+threshold calibrated on labelled URLs that the models have not seen. The models
+read host, path and query; where a rule labels the URL, what the rule itself names is cut
+out first, so that they learn what such URLs have in common and not the rule.
 
 The models are classifiers fitted on at most ``MAX_TRAINING_URLS`` labelled URLs of
 each class (those with the smallest hash, none longer than ``MAX_TRAINING_LENGTH``),
@@ -142,6 +144,15 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(fits(r), F.lit(r)) for r in longest_first), F.lit(None).cast("string"))
 
 
+def unruled_text(url: Column, host: Column, path: Column, rule: Column) -> Column:
+    """Host, path and what follows of a URL, without the domain and the start of the path that ``rule`` names."""
+    domain, start = F.substring_index(rule, "/", 1), F.substring(rule, F.locate("/", rule), F.length(rule))
+    rest = F.substring(url, F.locate("://", url) + F.lit(3) + F.length(host) + F.length(path), F.length(url))
+    own_host = F.substring(host, F.lit(1), F.length(host) - F.coalesce(F.length(domain), F.lit(0)))
+    own_path = F.substring(path, F.coalesce(F.length(start), F.lit(0)) + 1, F.length(path))
+    return F.when(host == "", F.coalesce(url, F.lit(""))).otherwise(F.concat(own_host, F.lit("/"), F.ltrim(own_path, F.lit("/")), rest))
+
+
 def fit(labelled: DataFrame) -> UrlClassifier:
     """A classifier from rows of ``url`` and ``accepted`` (boolean)."""
     usable = labelled.where(F.length("url") <= MAX_TRAINING_LENGTH).select("url", "accepted").distinct()
@@ -156,22 +167,23 @@ def fit(labelled: DataFrame) -> UrlClassifier:
 def judge(pages: DataFrame, rules: dict[str, str], classifier: UrlClassifier | None = None) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``score`` and ``verdict``.
 
-    ``rules`` maps ``host/path`` to ``allow`` or ``block``. Without a
-    ``classifier`` one is fitted on the URLs that the rules decide.
+    ``rules`` maps ``host/path`` to ``allow`` or ``block``. Without a ``classifier`` one is
+    fitted on the URLs that the rules decide; a given one reads what ``unruled_text`` returns.
     """
     host, path = url_parts(F.col("url"))
     parted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host.alias("host"), path.alias("path"))
     parted = parted.withColumn("rule", matching_rule(F.col("host"), F.col("path"), list(rules)))
+    parted = parted.withColumn("said", unruled_text(*(F.col(c) for c in ("url", "host", "path", "rule"))))
     allowed = F.col("rule").isin([r for r, verdict in rules.items() if verdict == "allow"])
     if classifier is None:
-        classifier = fit(parted.where(F.col("rule").isNotNull()).select("url", allowed.alias("accepted")))
+        classifier = fit(parted.where(F.col("rule").isNotNull()).select(F.col("said").alias("url"), allowed.alias("accepted")))
     model = pages.sparkSession.sparkContext.broadcast(classifier)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "url"):
-            yield batch.append_column("score", pa.array(model.value.score(batch["url"]), pa.float64()))
+        for batch in pieces(batches, "said"):
+            yield batch.append_column("score", pa.array(model.value.score(batch["said"]), pa.float64()))
 
-    schema = "page_id long, url string, host string, path string, rule string, score double"
+    schema = "page_id long, url string, host string, path string, rule string, said string, score double"
     by_model = F.when(F.col("score") >= classifier.threshold, "allow").otherwise("block")
     verdict = F.when(F.col("rule").isNull(), by_model).when(allowed, "allow").otherwise("block")
     return parted.mapInArrow(scored, schema).select("page_id", "host", "path", "rule", "score", verdict.alias("verdict"))

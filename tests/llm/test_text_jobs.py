@@ -250,6 +250,24 @@ def test_url_rules_and_held_out_accuracy(spark):
     assert url_filter.judge(pages.where("false"), rules).count() == 0
 
 
+def test_url_models_do_not_learn_the_rules(spark):
+    # Made-up pages: what the rules block sells, what they allow reports; pages without a rule do either on other hosts.
+    rng = random.Random(4)
+    words = {"allow": ["daily", "report", "city", "council"], "block": ["win", "cash", "bet", "casino"]}
+    said = lambda kind: "-".join(rng.choices(words[kind], k=3))
+    site = {"allow": "http://{}.good.org/fr/{}", "block": "http://{}.net/{}"}
+    kinds = ["allow", "block"] * 150
+    pages = [(i, site[k].format(said(k), said(k))) for i, k in enumerate(kinds)]
+    pages += [(1000 + i, f"http://{said(k)}.com/{said(k)}?q#z") for i, k in enumerate(kinds)]
+    judged = url_filter.judge(spark.createDataFrame(pages, "page_id long, url string"), {"net/": "block", "good.org/fr/": "allow"})
+    got = {r.page_id: r.verdict for r in judged.collect()}
+    assert all(got[i] == k for i, k in enumerate(kinds))
+    assert sum(got[1000 + i] == k for i, k in enumerate(kinds)) >= 285
+    cut = spark.sql("SELECT 'http://A.b.net/x/y?q' AS url, 'a.b.net' AS host, '/x/y' AS path, explode(array('b.net/x/', null)) AS rule")
+    text = url_filter.unruled_text(*(F.col(c) for c in cut.columns))
+    assert [r[0] for r in cut.select(text).collect()] == ["a./y?q", "a.b.net/x/y?q"]
+
+
 def test_exact_copies_are_found_through_their_bucket(spark):
     # Made-up fingerprints: 32 keys, each shared by two different texts with two copies.
     rows = [(4 * k + 2 * t + c, (k << 58) - (1 << 63) + k, 10, f"text {t}") for k in range(32) for t in (0, 1) for c in (0, 1)]
@@ -274,6 +292,9 @@ def test_mixing_weights_and_blocks(spark, docs, nothing):
     assert all(r.n / total == pytest.approx(r.w, rel=0.05) for r in counts.values())
     blocks = [r["count"] for r in mixed.groupBy("block").count().collect()]
     assert len(blocks) == 5 and max(blocks) < 1.2 * min(blocks)
+    empty = [(10_000 + i, " ", "small") for i in range(100)]
+    with_empty = mixing.mix(spark.createDataFrame(rows + empty, "doc_id long, text string, source string"), max_repeats=3.0)
+    assert with_empty.where("doc.doc_id >= 10000").count() == 100
     assert mixing.mix(docs).select("doc.*").columns == docs.columns
     assert mixing.mix(nothing).count() == 0
 
