@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from linkprep.llm.graph import components
 from linkprep.llm.selection import text_key, without
 from linkprep.llm.storage import stored
-from linkprep.llm.text import Text, mixed, pieces
+from linkprep.llm.text import SMALL_SLICE_BYTES, Text, mixed, pieces
 
 WORDS = 5
 # Pairs are linked when 100 * intersection >= MIN_PERCENT * union.
@@ -104,7 +104,7 @@ def sketches(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles``, the band keys and a 128-bit digest (``d1``, ``d2``) of every document's set."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, most=SMALL_SLICE_BYTES):
             sets = shingle_sets(batch["text"], words)
             sizes = np.array([len(s) for s in sets])
             signatures = np.array([signature(s) for s in sets if len(s)], np.int32).reshape(-1, BANDS * BAND_WIDTH)
@@ -171,7 +171,7 @@ def verified_links(members: DataFrame, words: int, min_percent: int) -> DataFram
                 a, b = zip(*found) if found else ((), ())
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-        for batch in pieces(batches):
+        for batch in pieces(batches, most=SMALL_SLICE_BYTES):
             rows = zip(batch["task"].to_pylist(), batch["id"].to_pylist(), shingle_sets(batch["text"], words))
             for of, member, shingles in rows:
                 if of != task:

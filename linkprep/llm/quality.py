@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkprep.llm.selection import text_key
-from linkprep.llm.text import NEWLINE, Text, mixed, pieces
+from linkprep.llm.text import NEWLINE, SMALL_SLICE_BYTES, Text, mixed, pieces
 from linkprep.operators.joins import bounded_broadcast
 
 # Characters that prose rarely holds.
@@ -80,7 +80,7 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
     """Word, symbol, line and repetition counts of every document, with its ``doc_id``, ``text_key`` and ``host``."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, most=SMALL_SLICE_BYTES):
             counts = _counts(Text(batch["text"]))
             arrays = [*(batch[c] for c in own), *(pa.array(counts[c], pa.int64()) for c in _COUNTS)]
             yield pa.RecordBatch.from_arrays(arrays, [*own, *_COUNTS])

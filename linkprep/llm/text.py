@@ -22,6 +22,8 @@ import pyarrow.compute as pc
 
 # A batch is processed in slices of at most this many text bytes (a single longer row is one slice).
 SLICE_BYTES = 2 << 20
+# For operators to which the slices make no difference: their arrays take a quarter of the memory.
+SMALL_SLICE_BYTES = SLICE_BYTES // 4
 # Longest span with a polynomial hash.
 SHORT_BYTES = 100
 
@@ -73,8 +75,8 @@ def byte_column(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return data, starts - starts[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices with at most ``SLICE_BYTES`` of text each (longer rows stand alone)."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices with at most ``most`` bytes of text each (longer rows stand alone)."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -82,7 +84,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         first = 0
         while first < batch.num_rows:
             before = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            last = max(first + 1, int(np.searchsorted(ends, before + most, "right")))
             yield batch.slice(first, last - first)
             first = last
 
