@@ -1,6 +1,6 @@
 """Binary logistic regression for device-cookie matching.
 
-Three trainers:
+Four trainers:
 
 * ``train_lbfgs`` – ``spark.ml`` ``LogisticRegression`` (L-BFGS, no penalty, no intercept).
   Each iteration is one distributed tree aggregate over the rows.
@@ -9,6 +9,7 @@ Three trainers:
   has no such solver, and only the weights live on the driver.
 * ``train_newton`` – Newton's method with an L2 term for a handful of features:
   exact to many digits in a few passes. ``spark.ml`` cannot penalise an intercept.
+* ``train_folds`` – the same for cross-validation: the models of all folds are fitted in the same passes.
 
 Scoring is a column expression, so it stays inside generated code.
 """
@@ -16,9 +17,10 @@ Scoring is a column expression, so it stays inside generated code.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -180,6 +182,63 @@ def train_newton(
     return coefficient_table(df.sparkSession, features, w.tolist())
 
 
+def _fold_sums(rows: DataFrame, features: list[str], weights: np.ndarray) -> np.ndarray:
+    """Per model the sums of 1, loss, gradient and curvature over the rows outside its fold.
+
+    With more than a few features these are too many sums for one generated aggregate, so numpy
+    adds them up and each partition sends one array.
+    """
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(weights), 2 + len(features) + len(features) ** 2))
+        for batch in batches:
+            x, y, fold = batch[features].to_numpy(), batch["_y"].to_numpy(), batch["_fold"].to_numpy()
+            for k, w in enumerate(weights):
+                xk, yk = x[fold != k], y[fold != k]
+                m = xk @ w
+                p = np.exp(-np.logaddexp(0, -m))
+                loss = (np.logaddexp(0, m) - yk * m).sum()
+                total[k] += np.concatenate([[len(yk), loss], xk.T @ (p - yk), ((xk.T * (p * (1 - p))) @ xk).ravel()])
+        yield pd.DataFrame({"sums": [total.ravel()]})
+
+    parts = rows.mapInPandas(partial, "sums array<double>").collect()
+    return np.sum([np.array(part.sums) for part in parts], axis=0).reshape(len(weights), -1) if parts else np.zeros((len(weights), 0))
+
+
+def train_folds(
+    df: DataFrame, features: Sequence[str], label: str, fold: str, folds: int, reg: float = 0.01, tol: float = 1e-9, max_iter: int = 100
+) -> DataFrame:
+    """Per fold the weights that minimise the mean log-loss over the rows of all other folds plus ``reg / 2`` times the squared weights.
+
+    A constant column serves as a penalised intercept. A fold without other rows has weights of 0.
+    """
+    features, k = list(features), len(features)
+    typed = [F.col(f).cast("double").alias(f) for f in features]
+    rows = df.select(*typed, F.col(label).cast("double").alias("_y"), F.col(fold).cast("int").alias("_fold"))
+    rows.persist()
+    try:
+        w, step, lowest = np.zeros((folds, k)), np.zeros((folds, k)), np.full(folds, math.inf)
+        for _ in range(max_iter):
+            for i, sums in enumerate(_fold_sums(rows, features, w)):
+                if not sums.any():
+                    continue
+                loss, slope, curvature = np.split(sums[1:] / sums[0], [1, 1 + k])
+                penalised = loss[0] + reg / 2 * float(w[i] @ w[i])
+                if penalised > lowest[i] + 1e-12:  # too long a step
+                    step[i] /= 2
+                    w[i] -= step[i]
+                    continue
+                lowest[i] = penalised
+                step[i] = -np.linalg.solve(curvature.reshape(k, k) + reg * np.eye(k), slope + reg * w[i])
+                w[i] += step[i]
+            if np.linalg.norm(step, axis=1).max() < tol:
+                break
+    finally:
+        rows.unpersist()
+    weights = [(i, j, f, float(w[i, j])) for i in range(folds) for j, f in enumerate(features)]
+    return df.sparkSession.createDataFrame(weights, "fold int, position int, feature string, weight double")
+
+
 def predict(df: DataFrame, weights: Sequence[float], features: Sequence[str] = MATCH_FEATURES, threshold: float = 0.5) -> DataFrame:
     """Add ``probability = sigmoid(w.x)`` and ``prediction`` (1 when above the threshold; a tie gives 0)."""
     p = sigmoid(margin(weights, features))

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from table_checks import duck
 from linkprep.sources.tables import SCHEMAS
+from linkprep.streaming import bursts
 from linkprep.streaming import clicks as sc
 from linkprep.streaming import common
 from linkprep.streaming import id_ips as si
@@ -152,3 +153,33 @@ def test_a_missing_stream_source_is_an_error(spark, scratch):
 
     with pytest.raises(FileNotFoundError):
         stream_dedupe_clicks(spark, scratch)
+
+
+@pytest.mark.parametrize("merge_every", [2, 20])
+def test_bursts_join_however_late_a_click_arrives(spark, scratch, monkeypatch, merge_every):
+    monkeypatch.setattr(common, "MERGE_EVERY", merge_every)
+
+    def at(i, minute, pub="p1"):
+        time = datetime.datetime(2024, 5, 6, 12, tzinfo=UTC) + datetime.timedelta(minutes=minute)
+        return (i, 7, "ua", pub, "cmp_1", "US", time, "ch_1", "")
+
+    # Made-up clicks: two bursts that a late click joins, a replay, a pair exactly an hour apart and one a bit more.
+    arrivals = [
+        [at(1, 0), at(2, 50), at(3, 170), at(4, 200)],
+        [at(5, 0, "p2"), at(6, 60, "p2"), at(2, 50), at(7, 0, ""), at(8, 60.001, "")],
+        [at(9, 110)],
+        [at(10, 110), at(9, 110)],
+    ]
+    source = os.path.join(scratch, "bursts")
+    os.makedirs(source)
+
+    def run():
+        got = bursts.click_bursts(spark, source, "clicks-*.parquet", 1).collect()
+        start = datetime.datetime(2024, 5, 6, 12)
+        return sorted((r.publisher_id, *((t - start).total_seconds() / 60 for t in (r.first_click, r.last_click)), r.n_clicks) for r in got)
+
+    write_files(spark, source, "clicks", arrivals[:2], SCHEMAS["ad_clicks"])
+    assert run() == [("p1", 0, 50, 2), ("p1", 170, 200, 2), ("p2", 0, 60, 2)]
+    write_files(spark, source, "clicks", arrivals[2:], SCHEMAS["ad_clicks"], start=2)
+    assert run() == [("p1", 0, 200, 6), ("p2", 0, 60, 2)]
+    assert run() == [("p1", 0, 200, 6), ("p2", 0, 60, 2)]
