@@ -7,7 +7,8 @@ parsed with the shunting-yard method and evaluated against the licences that the
 caller permits.
 
 Defined results for unusual rows: null and empty texts have no words, no labels
-and score 0; a malformed expression counts as far as it can be read; repeated
+and score 0; a malformed expression counts as far as it can be read, and words in it that
+are no licence identifiers give no label; repeated
 rows get equal results.
 """
 
@@ -36,12 +37,50 @@ MORE_NOTICES = {
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
     "bsd license": "bsd",
+    "gnu free documentation license": "gfdl",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "common development and distribution license": "cddl",
+    "boost software license": "bsl",
+    "artistic license": "artistic",
+    "sil open font license": "ofl",
+    "isc license": "isc",
+    "zlib license": "zlib",
     "cc by sa": "cc-by-sa",
     "cc by nc": "cc-by-nc",
     "cc by nd": "cc-by-nd",
     "all rights reserved": "all-rights-reserved",
 }
 TAG = "spdx license identifier"
+# Identifiers that a tag may name, in lower case; "+", "-only" and "-or-later" may follow.
+IDENTIFIERS = frozenset(
+    """
+    0bsd afl-3.0 agpl-3.0 apache-1.1 apache-2.0 artistic-1.0 artistic-2.0 blueoak-1.0.0 bsd-2-clause bsd-3-clause
+    bsd-4-clause bsl-1.0 cc0-1.0 cddl-1.0 cddl-1.1 cecill-2.1 epl-1.0 epl-2.0 eupl-1.1 eupl-1.2 gfdl-1.1 gfdl-1.2 gfdl-1.3
+    gpl-1.0 gpl-2.0 gpl-3.0 isc lgpl-2.0 lgpl-2.1 lgpl-3.0 libpng mit mit-0 mpl-1.1 mpl-2.0 ms-pl ms-rl ncsa ofl-1.1
+    openssl osl-3.0 php-3.01 postgresql psf-2.0 python-2.0 ruby unlicense upl-1.0 vim w3c wtfpl x11 zlib zpl-2.1
+    """.split()
+) | {f"cc-by{terms}-{version}" for terms in ("", "-sa", "-nc", "-nd", "-nc-sa", "-nc-nd") for version in ("1.0", "2.0", "2.5", "3.0", "4.0")}
+# Common short forms and the identifiers they stand for.
+SHORT_FORMS = {
+    "apache": "apache-2.0",
+    "apache2": "apache-2.0",
+    "apache-2": "apache-2.0",
+    "agplv3": "agpl-3.0",
+    "agpl-3": "agpl-3.0",
+    "bsd-2": "bsd-2-clause",
+    "bsd-3": "bsd-3-clause",
+    "cc0": "cc0-1.0",
+    "gplv2": "gpl-2.0",
+    "gpl-2": "gpl-2.0",
+    "gplv3": "gpl-3.0",
+    "gpl-3": "gpl-3.0",
+    "lgplv2.1": "lgpl-2.1",
+    "lgplv3": "lgpl-3.0",
+    "lgpl-3": "lgpl-3.0",
+    "mplv2": "mpl-2.0",
+    "mpl-2": "mpl-2.0",
+}
 # Licences that training data may carry, as labels and as lower-case identifiers.
 PERMITTED = frozenset({"apache-2.0", "bsd-2-clause", "bsd-3-clause", "cc0-1.0", "cc-by-4.0", "isc", "mit", "unlicense"})
 
@@ -53,6 +92,18 @@ _WORD_BYTES = bytes.maketrans(
 _TAGGED = re.compile(r"spdx-license-identifier:[ \t]*([a-z0-9.+() \t-]*)")
 _TOKENS = re.compile(r"[()]|[a-z0-9.+-]+")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
+_OPERAND = re.compile(r"(.*?)(\+|-only|-or-later)?[.-]*")
+
+
+def identifier(operand: str) -> str | None:
+    """The licence identifier that an operand names, short forms written out, or None for any other word.
+
+    >>> [identifier(x) for x in ("mit", "gplv2+", "licenseref-acme", "see")]
+    ['mit', 'gpl-2.0+', 'licenseref-acme', None]
+    """
+    name, later = _OPERAND.fullmatch(operand).groups("")
+    name = SHORT_FORMS.get(name, name)
+    return name + later if name in IDENTIFIERS or name.startswith("licenseref-") else None
 
 
 def to_postfix(expression: str) -> list[str]:
@@ -97,13 +148,15 @@ def to_postfix(expression: str) -> list[str]:
 def evaluate(postfix: list[str], permitted: frozenset[str]) -> tuple[set[str], bool]:
     """The licences an expression names, and whether the permitted ones satisfy it.
 
-    ``or`` needs one side, ``and`` both. An exception (``with``) only adds freedoms,
+    A word that is no licence identifier names nothing and is not permitted. ``or``
+    needs one side, ``and`` both. An exception (``with``) only adds freedoms,
     so the licence before it decides.
     """
     values: list[tuple[set[str], bool]] = []
     for token in postfix:
         if token not in _PRECEDENCE:
-            values.append(({token}, token.removesuffix("+") in permitted))
+            named = identifier(token)
+            values.append(({named} if named else set(), (named or "").removesuffix("+") in permitted))
             continue
         (right, right_ok), (left, left_ok) = values.pop(), values.pop()
         if token == "with":

@@ -182,12 +182,26 @@ def test_license_places_and_expressions(docs, rows, nothing):
 
 @pytest.mark.parametrize(
     ("expression", "allowed"),
-    [("mit or gpl-2.0", True), ("mit and gpl-2.0", False), ("gpl-2.0 or mit and isc", True), ("mit with some-exception", True), ("(mit or", True), ("", False)],
+    [("mit or gpl-2.0", True), ("mit and gpl-2.0", False), ("gpl-2.0 or mit and isc", True), ("mit with some-exception", True), ("(mit or", True), ("", False),
+     ("mit and acme", False), ("apache2", True), ("MIT.", True), ("cc-by-nc-4.0", False)],
 )
 def test_license_expressions(expression, allowed):
     assert licenses.evaluate(licenses.to_postfix(expression), licenses.PERMITTED)[1] is allowed
 
 
+def test_only_licences_give_labels(spark):
+    # Made-up notices: prose behind a tag, short forms, a licence of one's own, an unknown word.
+    texts = {
+        "see license and other files": "",
+        "GPLv2+ OR Apache-2": "apache-2.0,gpl-2.0+",
+        "LicenseRef-Acme AND BSD-3-Clause.": "bsd-3-clause,licenseref-acme",
+        "MIT OR nonsense": "mit",
+        "GPL-2.0-or-later WITH Classpath-exception-2.0": "gpl-2.0-or-later",
+    }
+    docs = spark.createDataFrame([(i, f"# SPDX-License-Identifier: {t}\nimport os") for i, t in enumerate(texts)], "doc_id long, text string")
+    assert by_id(licenses.scan(docs), "labels") == {i: (labels,) for i, labels in enumerate(texts.values())}
+
+
 def test_likelihoods(docs, rows, nothing):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     tokens = {i: [*WORD.findall(low(t)), ""] for i, t in rows}
