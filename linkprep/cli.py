@@ -17,13 +17,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkprep.plans import click_fraud, clicks, countries, encoding, exploration, files, ip_matching, matching, model, observations, pair_features, people, shortlists
+from linkprep.plans import click_fraud, clicks, countries, encoding, exploration, files, ip_classes, ip_matching, matching, model, observations, pair_features, people, shortlists
 from linkprep.streaming import bursts
 from linkprep.streaming import clicks as stream_clicks
 from linkprep.streaming import id_ips as stream_id_ips
 
 MODULES = [
-    exploration, matching, observations, encoding, model, pair_features, ip_matching, people, shortlists, countries, clicks, click_fraud, files,
+    exploration, matching, observations, encoding, model, pair_features, ip_classes, ip_matching, people, shortlists, countries, clicks, click_fraud, files,
     stream_clicks, bursts, stream_id_ips,
 ]
 
