@@ -67,8 +67,10 @@ def fill_missing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build() -> DataFrame:
         ids, _ = stored_ids_on_ips(spark, data_dir)
+        # Only IDs and countries are compared here, not whole rows.
+        devices, cookies = load(spark, data_dir, "devices", "cookies")
         columns = F.lit(0).alias("kind"), F.col("device_id").alias("id"), country.alias("country")
-        entities = tables[0].select(*columns).union(tables[1].select(F.lit(1), "cookie_id", country))
+        entities = one_per_id(devices.select(*columns).union(cookies.select(F.lit(1), "cookie_id", country)), "id")
         on_ips = device_side(ids).select(F.lit(0).alias("kind"), F.col("device_id").alias("id"), "ip")
         return likely_countries(entities, on_ips.union(cookie_side(ids).select(F.lit(1), "cookie_id", "ip")))
 
