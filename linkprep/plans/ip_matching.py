@@ -13,10 +13,18 @@ and country, so one cookie, the smallest, stands for each such class, and
 devices are grouped in the same way. This loses no match: where the class's
 cookie also shares other IPs with the device, it is scored among the pairs too,
 and higher.
+
+Classes are too many to be compared with each other on a gateway IP as well. They meet
+by the set of busy IPs they share: a cookie on all IPs of a set scores at least as much as
+one that shares just this set with the device, so the smallest cookie of the device's country
+and the smallest of another one are enough. Sets grow one IP at a time, and only
+while many classes of cookies have them; a set with few lists them all.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +40,8 @@ from linkprep.sources.tables import table_path
 
 # IPs with more IDs than this are compared by classes of entities instead of pair by pair.
 BUSY_IDS = 1000
+# A set of busy IPs with at most this many classes of cookies lists them all.
+FEW_CLASSES = 50
 # Scores this close count as equal.
 TIE = 1e-6
 # The model minimises mean log-loss plus half of this times the squared weights.
@@ -89,8 +99,50 @@ def _with_busy_ips(entities: DataFrame, on_ips: DataFrame, key: str) -> DataFram
     )
 
 
+def grown_sets(sets: DataFrame) -> DataFrame:
+    """Every set of IPs (``ips``) with one more of the entity's ``busy`` IPs behind its last, the one ``at`` that place."""
+    after = F.explode(F.when(F.col("at") + 1 < F.size("busy"), F.sequence(F.col("at") + 1, F.size("busy") - 1)))
+    grown = sets.withColumn("at", after)
+    return grown.withColumn("ips", F.concat("ips", F.array(F.col("busy")[F.col("at")])))
+
+
+def _class_candidates(devices: DataFrame, cookies: DataFrame, few: int) -> DataFrame:
+    """The classes of cookies among which each class of devices has its best one, with the columns of both.
+
+    ``devices`` and ``cookies`` hold one row per class: ``class_id`` or ``cookie_id``, the country and the busy IPs.
+    """
+
+    def sets_of(classes: DataFrame, busy_ips: str) -> DataFrame:
+        start = {"busy": F.col(f"{busy_ips}.ip"), "ips": F.array().cast("array<string>"), "at": F.lit(-1)}
+        return grown_sets(classes.withColumns(start)).checkpoint()
+
+    d, c = sets_of(devices, "busy_ips"), sets_of(cookies, "cookie_busy_ips")
+    cookie = F.struct("cookie_id", "cookie_country", "cookie_busy_ips").alias("_cookie")
+    by_id = F.row_number().over(Window.partitionBy("ips").orderBy("_cookie.cookie_id"))
+    found = []
+    while True:
+        sizes = c.groupBy("ips").agg(F.count(F.lit(1)).alias("n")).join(d.select("ips").distinct(), "ips", "left_semi").checkpoint()
+        many = sizes.where(F.col("n") > few).select("ips")
+        listed = c.join(sizes.where(F.col("n") <= few), "ips", "left_semi").select("ips", cookie)
+        first = c.join(many, "ips", "left_semi").groupBy("ips", "cookie_country").agg(F.min(cookie).alias("_cookie")).checkpoint()
+        # Of the smallest cookies of two countries, one is from another country than the device.
+        others = first.withColumn("_rank", by_id).where(F.col("_rank") <= 2).select("ips", "_cookie")
+        own = first.select("ips", F.col("cookie_country").alias("country"), "_cookie")
+        for joined in (d.join(listed.unionByName(others), "ips"), d.join(own, ["ips", "country"])):
+            found.append(joined.select(*devices.columns, "_cookie.*"))
+        if many.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        d, c = (grown_sets(t.join(many, "ips", "left_semi")).checkpoint() for t in (d, c))
+
+
 def best_matches(
-    devices: DataFrame, cookies: DataFrame, ids: DataFrame, evidence: DataFrame, weights: list[float], busy_ids: int = BUSY_IDS
+    devices: DataFrame,
+    cookies: DataFrame,
+    ids: DataFrame,
+    evidence: DataFrame,
+    weights: list[float],
+    busy_ids: int = BUSY_IDS,
+    few_classes: int = FEW_CLASSES,
 ) -> DataFrame:
     """Per device of ``devices`` the cookie of ``cookies`` with the highest score among those that
     share an IP with it; both tables hold one row per ID with its ``country``.
@@ -131,11 +183,8 @@ def best_matches(
         .agg(F.min("cookie_id").alias("cookie_id"))
     )
     class_scores = (
-        device_classes.select("class_id", "country", F.inline("busy_ips"))
-        .join(cookie_classes.select("cookie_id", "cookie_country", F.explode("cookie_busy_ips.ip").alias("ip")), "ip")
-        .groupBy("class_id", "country", "cookie_id", "cookie_country")
-        .agg(F.sum("weight").alias("_shared"))
-        .select("class_id", "cookie_id", score(F.col("_shared")))
+        _class_candidates(device_classes, cookie_classes, few_classes)
+        .select("class_id", "cookie_id", score(shared_busy))
         .groupBy("class_id", "score")
         .agg(F.min("cookie_id").alias("cookie_id"))
     )

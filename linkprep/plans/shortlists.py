@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkprep.operators.joins import bounded_broadcast
-from linkprep.plans.ip_matching import BUSY_IDS, ip_evidence
+from linkprep.plans.ip_matching import BUSY_IDS, grown_sets, ip_evidence
 from linkprep.plans.matching import ownerless_cookies, ownerless_devices
 from linkprep.plans.observations import stored_ids_on_ips
 from linkprep.sources.store import Stages
@@ -28,20 +28,13 @@ SHORTLIST = 20
 TIE = 1e-9
 
 
-def _grown(sets: DataFrame) -> DataFrame:
-    """Every set of IPs (``ips``) with one more of the entity's ``busy`` IPs behind its last, the one ``at`` that place."""
-    after = F.explode(F.when(F.col("at") + 1 < F.size("busy"), F.sequence(F.col("at") + 1, F.size("busy") - 1)))
-    grown = sets.select("id", "busy", "ips", after.alias("at"))
-    return grown.withColumn("ips", F.concat("ips", F.array(F.col("busy")[F.col("at")])))
-
-
 def _through_busy_ips(devices: DataFrame, cookies: DataFrame, k: int, busy_ids: int) -> DataFrame:
     """``device_id``, ``cookie_id``: all pairs that only share busy IPs and may be on a shortlist of ``k``.
 
     Both tables have an ``id`` and the sorted list of its ``busy`` IPs.
     """
     start = {"ips": F.array().cast("array<string>"), "at": F.lit(-1)}
-    d, c = (_grown(t.withColumns(start)).checkpoint() for t in (devices, cookies))
+    d, c = (grown_sets(t.withColumns(start)).checkpoint() for t in (devices, cookies))
     found = None
     while True:
         sizes = c.groupBy("ips").agg(F.count(F.lit(1)).alias("cookies"))
@@ -56,7 +49,7 @@ def _through_busy_ips(devices: DataFrame, cookies: DataFrame, k: int, busy_ids:
         further = sizes.where(F.col("large") & (F.col("cookies") > k)).select("ips")
         if further.isEmpty():
             return found.distinct()
-        d, c = (_grown(t.join(further, "ips", "left_semi")).checkpoint() for t in (d, c))
+        d, c = (grown_sets(t.join(further, "ips", "left_semi")).checkpoint() for t in (d, c))
 
 
 def shortlists(

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linkprep.operators import model
 from linkprep.plans import ip_matching, matching
@@ -42,13 +43,14 @@ def test_weights_minimise_the_penalised_loss(spark, odd_dir, plain):
     assert np.abs(slope).max() < 1e-8
 
 
-@pytest.mark.parametrize("busy_ids", [5, 50, 1000, 10**9])
-def test_best_cookie_of_every_device(spark, odd_dir, plain, busy_ids):
+@pytest.mark.parametrize("busy_ids, few_classes", [(5, 50), (50, 50), (1000, 50), (10**9, 50), (5, 0), (20, 3)])
+def test_best_cookie_of_every_device(spark, odd_dir, plain, busy_ids, few_classes):
     w = model.weights_of(ip_matching.match_weights(spark, odd_dir))
     devices = matching.ownerless_devices(spark, odd_dir).select("device_id", "country")
     cookies = matching.ownerless_cookies(spark, odd_dir).select("cookie_id", "country")
     ids, _ = stored_ids_on_ips(spark, odd_dir)
-    got = ip_matching.best_matches(devices, cookies, ids, ip_matching.ip_evidence(spark, odd_dir), w, busy_ids).collect()
+    evidence = ip_matching.ip_evidence(spark, odd_dir)
+    got = ip_matching.best_matches(devices, cookies, ids, evidence, w, busy_ids, few_classes).collect()
     assert len(got) == devices.count()
     on_ip = defaultdict(list)
     for c in cookies.collect():
@@ -67,6 +69,18 @@ def test_best_cookie_of_every_device(spark, odd_dir, plain, busy_ids):
         assert abs(r.probability - p) < 1e-6 and r.prediction == int(p > 0.5)
 
 
+def test_classes_on_a_gateway_are_not_compared_with_each_other(spark):
+    """Every class is on the gateway and on an IP of its own, which it shares with one class of the other side."""
+    n = 400
+    busy = F.array(*(F.struct(ip.alias("ip"), F.lit(w).alias("weight")) for ip, w in ((F.lit("gateway"), 0.5), (F.format_string("ip%03d", "id"), 3.0))))
+    numbers, country = spark.range(n), F.concat(F.lit("country_"), F.col("id") % 3)
+    devices = numbers.select(F.format_string("d%03d", "id").alias("class_id"), country.alias("country"), busy.alias("busy_ips"))
+    cookies = numbers.select(F.format_string("c%03d", "id").alias("cookie_id"), country.alias("cookie_country"), busy.alias("cookie_busy_ips"))
+    found = {(r.class_id[1:], r.cookie_id[1:]) for r in ip_matching._class_candidates(devices, cookies, 50).collect()}
+    assert {(f"{i:03d}", f"{i:03d}") for i in range(n)} <= found
+    assert len(found) <= 4 * n
+
+
 def test_query_devices_come_from_a_table(spark, odd_dir, scratch):
     everything = {r.device_id: r for r in ip_matching.match_ownerless_devices(spark, odd_dir).collect()}
     chosen = sorted(everything)[:3]
