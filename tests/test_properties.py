@@ -53,6 +53,19 @@ def test_shared_ip_pairs_are_symmetric(spark, odd_dir):
     assert pairs.exceptAll(swapped).count() == 0 and swapped.exceptAll(pairs).count() == 0
 
 
+def test_several_tasks_list_the_pairs_of_a_small_table(spark, scratch):
+    ids = spark.range(800).select(F.format_string("id_%d", "id").alias("device_or_cookie_id"))
+    shared = ids.crossJoin(spark.range(12).select(F.format_string("ip%d", "id").alias("ip")))
+    busy = spark.range(1_001).selectExpr("'id_' || id", "'busy'")
+    repeated = spark.range(1_500).selectExpr("'id_' || id % 2", "'repeated'")
+    rows = shared.union(busy).union(repeated)
+    rows.selectExpr("*", "1 AS device_or_cookie_indicator", "2L AS ip_freq_count").write.parquet(f"{scratch}/id_ips.parquet")
+    pairs = observations.shared_ip_pairs(spark, scratch)
+    found = pairs.groupBy("ip").agg(F.count(F.lit(1)).alias("n")).collect()
+    assert {r.ip: r.n for r in found} == {f"ip{i}": 800 * 799 for i in range(12)} | {"repeated": 2}
+    assert len({r.task for r in pairs.select("ip", F.spark_partition_id().alias("task")).distinct().collect()}) > 1
+
+
 def test_positive_and_non_matching_pairs_partition_known_products(spark, odd_dir):
     devices = spark.read.parquet(f"{odd_dir}/devices.parquet")
     cookies = spark.read.parquet(f"{odd_dir}/cookies.parquet")
