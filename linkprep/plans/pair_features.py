@@ -10,8 +10,8 @@ that relates the device to the cookie. Here each labelled pair gets:
 * ``same_country``: 1 when the device's and the cookie's country are equal.
 
 Features are computed only for the given pairs: each pair is joined to its
-device's IPs (or categories) and then to the cookie's by an equi-join on
-(cookie, IP), so the work grows with the pairs and their entities' IPs, not
+device's IPs and categories and then to the cookie's by an equi-join on
+(cookie, item), so the work grows with the pairs and their entities' items, not
 with all pairs that share an IP.
 """
 
@@ -36,15 +36,27 @@ from linkprep.plans.observations import cookie_side, device_side, stored_ids_on_
 PAIR_FEATURES = ["n_shared_ips", "log_shared_ips", "shared_ip_weight", "shared_categories", "same_country"]
 
 
-def shared_items(pairs: DataFrame, device_items: DataFrame, cookie_items: DataFrame, item: str, name: str) -> DataFrame:
-    """Per (device_id, cookie_id) of ``pairs``: the number of ``item`` values both entities have, and
-    the sum of their ``weight`` (as ``_weight``) when the device's items have one.
+def shared_rows(
+    pairs: DataFrame, device_items: DataFrame, cookie_items: DataFrame, item: list[str], counted: DataFrame | None = None
+) -> DataFrame:
+    """One row per pair of ``pairs`` and item (equal in the columns ``item``) that both entities have.
 
     A device in many pairs with many items (a pooled account) multiplies its
-    rows, so the first join salts such devices over several tasks.
+    rows, so the first join salts such devices over several tasks. ``counted``
+    is a cheaper table with as many rows per device as ``device_items``.
     """
-    per_device = pair_join(pairs.select("device_id", "cookie_id"), device_items, ["device_id"], ["cookie_id"], [item])
-    both = per_device.join(cookie_items, ["cookie_id", item])
+    ids = pairs.select("device_id", "cookie_id")
+    cheaper = None if counted is None else (ids, counted)
+    per_device = pair_join(ids, device_items, ["device_id"], ["cookie_id"], item, counted=cheaper)
+    # IDs begin alike, which makes them slow to sort; their hash in front settles nearly every comparison.
+    key = F.xxhash64("cookie_id", *item)
+    return per_device.withColumn("_key", key).join(cookie_items.withColumn("_key", key), ["_key", "cookie_id", *item]).drop("_key")
+
+
+def shared_items(pairs: DataFrame, device_items: DataFrame, cookie_items: DataFrame, item: str, name: str) -> DataFrame:
+    """Per (device_id, cookie_id) of ``pairs``: the number of ``item`` values both entities have, and
+    the sum of their ``weight`` (as ``_weight``) when the device's items have one."""
+    both = shared_rows(pairs, device_items, cookie_items, [item])
     weight = [F.sum("weight").alias("_weight")] if "weight" in device_items.columns else []
     return both.groupBy("device_id", "cookie_id").agg(F.count(F.lit(1)).alias(name), *weight)
 
@@ -53,28 +65,39 @@ def pair_features(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataF
     """``pairs`` (with device_id, cookie_id and the cookie's country) with the pair features added."""
     (devices,) = load(spark, data_dir, "devices")
     ids, sizes = stored_ids_on_ips(spark, data_dir)
-    dev_ips = device_side(ids).join(sizes.select("ip", (1 / F.col("n_ids")).alias("weight")), "ip")
-    ck_ips = cookie_side(ids)
+    weights = sizes.select("ip", (1 / F.col("n_ids")).alias("weight"))
     cats = entity_category_counts(spark, data_dir).select(
         F.col("device_or_cookie_id").alias("id"), F.col("device_or_cookie_indicator").alias("ind"), "category_id"
     )
-    dev_cats = cats.where(F.col("ind") == 0).select(F.col("id").alias("device_id"), "category_id")
-    ck_cats = cats.where(F.col("ind") == 1).select(F.col("id").alias("cookie_id"), "category_id")
-    ips = shared_items(pairs, dev_ips, ck_ips, "ip", "n_shared_ips")
-    categories = shared_items(pairs, dev_cats, ck_cats, "category_id", "shared_categories")
-    dev_country = one_per_id(devices.select("device_id", F.col("country").alias("_device_country")), "device_id")
-    out = (
-        pairs.join(ips, ["device_id", "cookie_id"], "left")
-        .join(categories, ["device_id", "cookie_id"], "left")
-        .join(dev_country, "device_id", "left")
+
+    def items(ips: DataFrame, indicator: int, key: str) -> DataFrame:
+        """IPs and categories of the devices or cookies in one table."""
+        categories = cats.where(F.col("ind") == indicator).select(
+            F.col("id").alias(key), F.lit(False).alias("is_ip"), F.col("category_id").alias("item")
+        )
+        return ips.withColumn("is_ip", F.lit(True)).withColumnRenamed("ip", "item").unionByName(categories, allowMissingColumns=True)
+
+    dev_ips = device_side(ids)
+    shared = shared_rows(
+        pairs,
+        items(dev_ips.join(weights, "ip"), 0, "device_id"),
+        items(cookie_side(ids), 1, "cookie_id"),
+        ["is_ip", "item"],
+        counted=items(dev_ips, 0, "device_id"),
     )
-    shared_ips = F.coalesce("n_shared_ips", F.lit(0)).cast("double")
+    pair = F.xxhash64("device_id", "cookie_id")
+    found = shared.groupBy(pair.alias("_pair"), "device_id", "cookie_id").agg(
+        F.count_if("is_ip").alias("_ips"), F.sum("weight").alias("_weight"), F.count_if(~F.col("is_ip")).alias("_categories")
+    )
+    dev_country = one_per_id(devices.select("device_id", F.col("country").alias("_device_country")), "device_id")
+    out = pairs.withColumn("_pair", pair).join(found, ["_pair", "device_id", "cookie_id"], "left").join(dev_country, "device_id", "left")
+    shared_ips = F.coalesce("_ips", F.lit(0)).cast("double")
     return out.select(
         *pairs.columns,
         shared_ips.alias("n_shared_ips"),
         F.log1p(shared_ips).alias("log_shared_ips"),
         F.coalesce("_weight", F.lit(0.0)).alias("shared_ip_weight"),
-        F.coalesce("shared_categories", F.lit(0)).cast("double").alias("shared_categories"),
+        F.coalesce("_categories", F.lit(0)).cast("double").alias("shared_categories"),
         F.coalesce((F.col("_device_country") == F.col("country")).cast("double"), F.lit(0.0)).alias("same_country"),
     )
 
@@ -118,10 +141,10 @@ def training_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_and_score(train: DataFrame, test: DataFrame, features: list[str], intercept: bool) -> float:
     assembler = VectorAssembler(inputCols=features, outputCol="_x")
-    rows = assembler.transform(train.select(*[F.col(f).cast("double") for f in features], F.col("flag").cast("double").alias("_y")))
-    rows = rows.select("_x", "_y").persist()
+    rows = assembler.transform(model.weighted_rows(train, features, "flag")).select("_x", "_y", "_n").persist()
+    solver = LogisticRegression(featuresCol="_x", labelCol="_y", weightCol="_n", fitIntercept=intercept, regParam=0.0, maxIter=100)
     try:
-        fitted = LogisticRegression(featuresCol="_x", labelCol="_y", fitIntercept=intercept, regParam=0.0, maxIter=100).fit(rows)
+        fitted = solver.fit(rows)
     finally:
         rows.unpersist()
     scored = fitted.transform(assembler.transform(test.select(*[F.col(f).cast("double") for f in features], "flag")))

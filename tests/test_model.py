@@ -135,3 +135,36 @@ def test_pair_features_beat_or_match_the_code_model_on_held_out_pairs(spark, odd
     assert r.n_test > 0 and r.n_train > 0
     assert 0.0 <= r.accuracy_codes <= 1.0
     assert r.accuracy_pair_features >= r.accuracy_codes - 0.01
+
+
+def test_held_out_models_are_fitted_on_distinct_rows(spark, monkeypatch):
+    from linkprep.plans import pair_features
+
+    rows = [(float(x), int(x > 2 or i % 10 == 0)) for x in range(5) for i in range(40)]
+    train = spark.createDataFrame(rows, "x double, flag int")
+    fitted_on = []
+    fit = pair_features.LogisticRegression.fit
+
+    def counting_fit(solver, data):
+        fitted_on.append(data.count())
+        return fit(solver, data)
+
+    monkeypatch.setattr(pair_features.LogisticRegression, "fit", counting_fit)
+    right = pair_features._fit_and_score(train, train, ["x"], intercept=True)
+    assert fitted_on == [len(set(rows))]
+    assert right == sum((x > 2) == flag for x, flag in rows) / len(rows)
+
+
+def test_ips_and_categories_of_the_same_name_are_not_shared(spark):
+    from linkprep.plans import pair_features
+
+    pairs = spark.createDataFrame([("d1", "c1"), ("d1", "c2"), ("d2", "c1")], "device_id string, cookie_id string")
+    device_items = spark.createDataFrame(
+        [("d1", True, "a"), ("d1", True, "b"), ("d1", False, "a"), ("d2", False, "b")], "device_id string, is_ip boolean, item string"
+    )
+    cookie_items = spark.createDataFrame(
+        [("c1", True, "a"), ("c1", True, "b"), ("c2", False, "a"), ("c3", True, "a")], "cookie_id string, is_ip boolean, item string"
+    )
+    shared = pair_features.shared_rows(pairs, device_items, cookie_items, ["is_ip", "item"])
+    found = sorted((r.device_id, r.cookie_id, r.is_ip, r.item) for r in shared.collect())
+    assert found == [("d1", "c1", True, "a"), ("d1", "c1", True, "b"), ("d1", "c2", False, "a")]
