rank_candidate_cookies: find the IPs of ownerless entities once

Symptom: the stored table of IDs on IPs was read four times after it was built, and shuffled by ID three times, to find the busy and the other IPs of devices and cookies.
Evidence: on the larger test tables (0.07 GB) the query read 23.7M rows and shuffled 645 MB; each of those passes moved all 3.0M observations to keep 1.4M.
Fix: join devices and cookies to their IPs in one pass, store that, and take the lists of busy IPs and the pairs from it. Pairs on busy IPs are spread over tasks by their number.
Effect: at 1 GB of input CPU 1589 -> 1252 s, shuffle 6.57 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.54 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 671 -> 646 MB; at 6 GB of input CPU 8230 -> 5290 s, shuffle 45.73 -> 37.19 GB, spill 0.00 -> 0.00 GB, read 16.24 -> 9.34 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1402 -> 1341 s, shuffle 6.23 -> 5.57 GB, spill 0.26 -> 0.26 GB, read 3.03 -> 1.48 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 2315 -> 2315 MB.

@@ -13,6 +13,8 @@ are busy themselves; a set with few IDs lists its pairs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ from linkprep.sources.tables import table_path
 SHORTLIST = 20
 # Sums of evidence this close count as equal.
 TIE = 1e-9
+# Pairs on busy IPs that a task lists, on average; it holds them in memory to drop repeats.
+PAIRS_PER_TASK = 100_000
 
 
 def _through_busy_ips(devices: DataFrame, cookies: DataFrame, k: int, busy_ids: int) -> DataFrame:
@@ -44,7 +48,11 @@ def _through_busy_ips(devices: DataFrame, cookies: DataFrame, k: int, busy_ids:
         few = c.join(sizes.where("not large"), "ips", "left_semi").select("ips", "id")
         best = c.join(sizes.where("large"), "ips", "left_semi").select("ips", "id", first.alias("_first")).where(F.col("_first") <= k)
         listed = few.unionByName(best.drop("_first")).groupBy("ips").agg(F.collect_list("id").alias("cookie_ids"))
-        pairs = d.join(bounded_broadcast(listed), "ips").select(F.col("id").alias("device_id"), F.explode("cookie_ids").alias("cookie_id"))
+        # A device has many pairs, so their number decides how many tasks share the few devices.
+        n_listed = F.when(F.col("large"), F.least("cookies", F.lit(k))).otherwise(F.col("cookies"))
+        n_pairs = sizes.agg(F.sum(F.col("devices") * n_listed)).first()[0] or 0
+        spread = d.repartition(math.ceil(n_pairs / PAIRS_PER_TASK) or 1, "id")
+        pairs = spread.join(bounded_broadcast(listed), "ips").select(F.col("id").alias("device_id"), F.explode("cookie_ids").alias("cookie_id"))
         found = pairs if found is None else found.unionByName(pairs)
         further = sizes.where(F.col("large") & (F.col("cookies") > k)).select("ips")
         if further.isEmpty():
@@ -59,20 +67,22 @@ def shortlists(
 
     ``ids`` has a row per ``ip`` and ``id``, ``evidence`` the ``weight`` and ``n_ids`` of each IP.
     """
-    ip_weights = evidence.select("ip", "weight", (F.col("n_ids") > busy_ids).alias("busy"))
-
-    def on_ips(entities: DataFrame) -> DataFrame:
-        return ids.select("ip", "id").join(entities.toDF("id").distinct(), "id").join(ip_weights, "ip")
-
-    device_ips, cookie_ips = on_ips(devices.select("device_id")), on_ips(cookies.select("cookie_id"))
+    device_ids = devices.select(F.col("device_id").alias("id"), F.lit(True).alias("is_device")).distinct()
+    cookie_ids = cookies.select(F.col("cookie_id").alias("id"), F.lit(False).alias("is_device")).distinct()
+    busy_ips = bounded_broadcast(evidence.where(F.col("n_ids") > busy_ids).select("ip", F.col("weight").alias("busy_weight")))
+    # The lists of busy IPs and the pairs on other IPs both start from these rows.
+    seen = ids.select("ip", "id").join(device_ids.union(cookie_ids), "id").join(busy_ips, "ip", "left").checkpoint()
+    device_ips, cookie_ips = seen.where("is_device"), seen.where("not is_device")
+    item = F.struct("ip", F.col("busy_weight").alias("weight"))
     lists = [
-        t.where("busy").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("ip", "weight"))).alias("busy")).checkpoint()
+        t.where("busy_weight is not null").groupBy("id").agg(F.sort_array(F.collect_list(item)).alias("busy")).checkpoint()
         for t in (device_ips, cookie_ips)
     ]
     rare = (
-        device_ips.where("not busy")
-        .select("ip", "weight", F.col("id").alias("device_id"))
-        .join(cookie_ips.where("not busy").select("ip", F.col("id").alias("cookie_id")), "ip")
+        device_ips.where("busy_weight is null")
+        .select("ip", F.col("id").alias("device_id"))
+        .join(evidence.select("ip", "weight"), "ip")
+        .join(cookie_ips.where("busy_weight is null").select("ip", F.col("id").alias("cookie_id")), "ip")
         .groupBy("device_id", "cookie_id")
         .agg(F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("n"))
     )

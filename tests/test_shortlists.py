@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkprep.plans import shortlists
 from table_checks import rows_of
@@ -37,6 +38,26 @@ def test_best_cookies_equal_brute_force(spark, busy_ids, k):
     assert sorted((*r[:4], round(r.evidence, 6) + 0.0) for r in got) == sorted(want)
 
 
+@pytest.mark.parametrize("busy_ids", [2, 100])
+def test_observations_are_read_once_whatever_the_ids(spark, busy_ids):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    # "b" is a device and a cookie, IDs are repeated or NULL, and "z" is neither kind.
+    rows = [("x", "a"), ("x", "b"), ("x", "c"), ("y", "b"), ("y", None), ("y", "z")]
+    ids = spark.createDataFrame(rows, "ip string, id string").withColumn("id", counted.asNondeterministic()("id"))
+    evidence = spark.createDataFrame([("x", 3, 1.0), ("y", 2, 2.0)], "ip string, n_ids long, weight double")
+    devices = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "device_id string")
+    cookies = spark.createDataFrame([("b",), ("c",), ("c",), (None,)], "cookie_id string")
+    got = shortlists.shortlists(devices, cookies, ids, evidence, 5, busy_ids).collect()
+    assert sorted(map(tuple, got)) == [("a", "b", 1, 1, 1.0), ("a", "c", 2, 1, 1.0), ("b", "b", 1, 2, 3.0), ("b", "c", 2, 1, 1.0)]
+    assert read.value == len(rows)
+
+
 def test_query_devices_come_from_a_table(spark, odd_dir, scratch):
     everything = shortlists.rank_candidate_cookies(spark, odd_dir)
     chosen = [r.device_id for r in everything.select("device_id").distinct().orderBy("device_id").limit(2).collect()]
