fill_missing_countries: join entities to their IPs once for the votes

Symptom: devices and cookies were joined to all IPs they were seen on three times: for the shares of countries, for the search for busy IPs, and for the votes.
Evidence: on the larger test tables (0.07 GB) the query read 30.3M rows and shuffled 618 MB; each of the three joins read 7.2M rows.
Fix: one join gives both the counts per country and the entities without a country, and is stored. The search for busy IPs counts these rows instead of the finished shares.
Effect: at 1 GB of input CPU 1247 -> 875 s, shuffle 6.54 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 1.94 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 873 -> 873 MB; at 6 GB of input CPU 6064 -> 4819 s, shuffle 40.47 -> 32.61 GB, spill 0.69 -> 0.82 GB, read 24.88 -> 11.82 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 2621 -> 2621 MB; with hot keys, at 1 GB of input CPU 1239 -> 1165 s, shuffle 6.61 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 1.86 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 1210 -> 1210 MB.

@@ -37,13 +37,15 @@ def likely_countries(entities: DataFrame, on_ips: DataFrame) -> DataFrame:
     countries. A carrier's gateway is first reduced to one row per country, so its many
     entities meet a short list; they are spread over several tasks.
     """
-    seen = on_ips.join(entities, ["kind", "id"])
-    counts = seen.where(F.col("country").isNotNull()).groupBy("ip", "country").agg(F.count(F.lit(1)).alias("_n"))
+    # Entities with a country are counted, the others keep a row each, so both come from one join.
+    own_row = {c: F.when(F.col("country").isNull(), F.col(c)) for c in ("kind", "id")}
+    seen = on_ips.join(entities, ["kind", "id"]).withColumns(own_row)
+    seen = seen.groupBy("ip", "country", "kind", "id").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    counts, unknown = seen.where(F.col("country").isNotNull()), seen.where(F.col("country").isNull()).select("kind", "id", "ip")
     share = F.col("_n") / F.sum("_n").over(Window.partitionBy("ip"))
-    shares = counts.select("ip", F.col("country").alias("likely_country"), share.alias("_share")).checkpoint()
-    unknown = seen.where(F.col("country").isNull()).select("kind", "id", "ip")
+    shares = counts.select("ip", F.col("country").alias("likely_country"), share.alias("_share"))
     votes = (
-        pair_join(unknown, shares, ["ip"], ["kind", "id"], ["likely_country"])
+        pair_join(unknown, shares, ["ip"], ["kind", "id"], ["likely_country"], counted=(unknown, counts))
         .groupBy("kind", "id", "likely_country")
         .agg(F.sum("_share").alias("_votes"))
     )
